@@ -1,0 +1,18 @@
+"""DuckDB SQL stating what some jobs return, one file per job, over the raw tables.
+
+Each file reads the extracts and logs as views named after them (acervus,
+busstops, raw_loans, loan_requests, ...) and applies the same rules as the
+DataFrame job, written independently, so tests can compare the two.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def oracle_queries() -> dict[str, str]:
+    out = {}
+    for entry in sorted(resources.files(__name__).iterdir(), key=lambda e: e.name):
+        if entry.name.endswith(".sql"):
+            out[entry.name[:-4]] = entry.read_text(encoding="utf-8")
+    return out

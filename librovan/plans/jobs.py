@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from librovan.operators import changes as T
 from librovan.operators import circulation as R
+from librovan.operators import increments as I
 from librovan.operators import integrity as C
 from librovan.operators import normalize as N
 from librovan.operators import reports as Q
+from librovan.functions.text import clean
 from librovan.plans.loading import base_tables, load_all as _load_all
 from librovan.schema import TABLE_ORDER
 from librovan.sources.tables import TableStore, read_log, read_staging
@@ -432,3 +434,50 @@ def withdraw_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     store = TableStore.fresh(spark, "withdraw_copies")
     store.write("copies", remaining)
     return store.write("withdrawals", decided)
+
+
+# ---------------------------------------------------------------- increments
+
+
+def merge_catalogue_increment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the catalogue rows of signatures ending in 5-9 (and those without one), then merge
+    the rows ending in 0-4 as a later batch; returns the merged books table."""
+    acervus = _staging(spark, data_dir, "acervus")
+    in_batch = F.coalesce(clean("signature").rlike("[0-4]$"), F.lit(False))
+    stored, batch = acervus.where(~in_batch), acervus.where(in_batch)
+    store = TableStore.fresh(spark, "merge_catalogue_increment")
+    books = store.write("books", N.load_books(stored))
+    state = store.write("edition_state", I.edition_parts(stored))
+    store.write("editions", I.finish_editions(state))
+    copies = store.write("copies", N.load_copies(stored))
+    merged = I.merge_catalogue(books, state, copies, batch)
+    for name in ("edition_state", "editions", "copies", "books"):
+        store.write(name, merged[name])
+    return store.table("books")
+
+
+def merge_loans_increment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the loan extract of September to November, then merge the other months as a
+    later batch; returns the merged loans table."""
+    raw = _staging(spark, data_dir, "raw_loans")
+    busstops = _staging(spark, data_dir, "busstops")
+    t = _typed(spark, data_dir)
+    month = F.substring(clean("date_time"), 4, 2)
+    in_stored = F.coalesce(month.isin("09", "10", "11"), F.lit(False))
+    stored_raw, batch = raw.where(in_stored), raw.where(~in_stored)
+    store = TableStore.fresh(spark, "merge_loans_increment")
+    state = store.write("user_state", I.user_state(stored_raw, busstops))
+    users = store.write("users", I.finish_users(state))
+    cands = store.write("loan_candidates", I.loan_candidates(stored_raw))
+    loans = store.write("loans", I.build_loans(cands, users, t["services"], t["copies"]))
+    post_cands = store.write("post_candidates", I.post_candidates(stored_raw))
+    posts = store.write(
+        "posts", N.conform(post_cands.join(loans.select("signature", "user_id", "stopdate").distinct(),
+                                           ["signature", "user_id", "stopdate"], "left_semi"), "posts")
+    )
+    stored = {"user_state": state, "users": users, "loans": loans, "loan_candidates": cands,
+              "post_candidates": post_cands, "posts": posts}
+    merged = I.merge_loans(stored, batch, busstops, t["services"], t["copies"])
+    for name in ("user_state", "users", "loan_candidates", "post_candidates", "posts", "loans"):
+        store.write(name, merged[name])
+    return store.table("loans")

@@ -242,3 +242,17 @@ def test_cascade_and_restrict_towns(spark):
     assert sorted(r.town for r in remaining["stops"].collect()) == ["Big", "Held"]
     blocks = [tuple(r) for r in C.town_blocks(tables["municipalities"].where("population < 200"), tables).collect()]
     assert blocks == [("Held", "P", "loans", 1)]
+
+
+def test_increment_merges_equal_full_loads(spark, data_root):
+    import os
+
+    from librovan.plans import jobs
+
+    data_dir = os.path.join(data_root, "odd")
+    for merged, full in [
+        (jobs.merge_catalogue_increment(spark, data_dir), jobs.load_books(spark, data_dir)),
+        (jobs.merge_loans_increment(spark, data_dir), jobs.load_loans(spark, data_dir)),
+    ]:
+        assert merged.columns == full.columns
+        assert merged.exceptAll(full).count() == 0 and full.exceptAll(merged).count() == 0

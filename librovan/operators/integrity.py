@@ -214,7 +214,10 @@ def cascade_delete_towns(
         ]
     ).distinct()
     remaining = {
-        "municipalities": muni.exceptAll(gone_muni),
+        "municipalities": muni.join(
+            towns.withColumn("_gone", F.lit(True)), ["town", "province"], "left"
+        ).where(~(F.col("_gone").isNotNull() & F.coalesce(F.col("population") < max_population, F.lit(False))))
+        .select(muni.columns),
         "stops": tables["stops"].join(towns, ["town", "province"], "left_anti"),
         "services": tables["services"].join(towns, ["town", "province"], "left_anti"),
     }
@@ -245,8 +248,13 @@ def purge_returned_loans(
 
 def withdraw_copies(copies: DataFrame, loans: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Delete copies in condition D unless a loan (open or returned) still names them."""
-    held = loans.groupBy("signature").agg(F.count(F.lit(1)).alias("n_loans"))
-    candidates = copies.where(F.col("condition") == "D").join(held, "signature", "left")
+    doomed = copies.where(F.col("condition") == "D")
+    # Count loans only for the candidate signatures, not for the whole loans table.
+    held = (
+        loans.join(doomed.select("signature").distinct(), "signature", "left_semi")
+        .groupBy("signature").agg(F.count(F.lit(1)).alias("n_loans"))
+    )
+    candidates = doomed.join(held, "signature", "left")
     n = F.coalesce(F.col("n_loans"), F.lit(0)).cast("long")
     decided = candidates.select("signature", "isbn", (n == 0).alias("removed"), n.alias("blocking_loans"))
     removed = decided.where("removed").select("signature", "isbn")

@@ -316,6 +316,56 @@ SELECT s.submission_id,
 FROM post_submissions s LEFT JOIN ({_USERS}) u ON u.user_id = s.user_id
 """
 
+DECIDE_RESERVATIONS = f"""
+WITH u AS ({_USERS}), cp AS ({_COPIES}), l AS ({_LOANS}),
+av AS (
+  SELECT DISTINCT r.request_id, cp.signature FROM reservation_requests r JOIN cp ON cp.isbn = r.isbn
+  WHERE cp.deregistered IS NULL AND NOT EXISTS (
+    SELECT 1 FROM l WHERE l.signature = cp.signature AND l.type IN ('L', 'R') AND l."return" IS NULL
+      AND l.stopdate BETWEEN r.date AND r.date + INTERVAL 14 DAY)),
+pick AS (SELECT request_id, min(signature) AS s FROM av GROUP BY request_id),
+q AS (SELECT user_id, count(*) AS n FROM l WHERE "return" IS NULL AND type IN ('L', 'R') GROUP BY user_id)
+SELECT r.request_id,
+       CASE WHEN u.user_id IS NULL THEN 'unknown_user' WHEN pick.s IS NULL THEN 'no_copy' ELSE 'accepted' END AS status,
+       CASE WHEN u.user_id IS NOT NULL THEN pick.s END AS signature,
+       CASE WHEN u.user_id IS NOT NULL THEN coalesce(u.ban_up2 >= CAST(r.request_ts AS DATE), false) END AS banned,
+       CASE WHEN u.user_id IS NOT NULL THEN coalesce(q.n >= 2, false) END AS at_quota
+FROM reservation_requests r
+LEFT JOIN u ON u.user_id = r.user_id
+LEFT JOIN pick ON pick.request_id = r.request_id
+LEFT JOIN q ON q.user_id = r.user_id
+"""
+
+CHECK_UNIQUE = f"""
+SELECT 'editions' AS table_name, 'unique:national_lib_id' AS rule, national_lib_id AS row_key, count(*) AS n_rows
+FROM ({_EDITIONS_BODY}) WHERE national_lib_id IS NOT NULL GROUP BY national_lib_id HAVING count(*) >= 2
+UNION ALL
+SELECT 'assign_bus', 'unique:taskdate,route_id', strftime(taskdate, '%Y-%m-%d') || '|' || route_id, count(*)
+FROM ({LOAD_ASSIGN_BUS}) WHERE taskdate IS NOT NULL AND route_id IS NOT NULL
+GROUP BY taskdate, route_id HAVING count(*) >= 2
+"""
+
+_BOOK_ATTRS = [
+    ("country", "pub_country"), ("language", "original_language"), ("alt_title", "alt_title"),
+    ("topic", "topic"), ("content", "content_notes"), ("awards", "awards"),
+]
+
+CONFLICTING_BOOK_ATTRIBUTES = (
+    "WITH a AS (SELECT " + C("title") + " AS title, " + C("main_author") + " AS author, "
+    + ", ".join(f"{C(src)} AS {dst}" for dst, src in _BOOK_ATTRS)
+    + ", " + _rounded(C("pub_date")) + " AS pub_date FROM acervus), v AS ("
+    + " UNION ALL ".join(
+        f"SELECT title, author, '{dst}' AS attribute, {dst} AS value, CAST(NULL AS INTEGER) AS num FROM a "
+        f"WHERE {dst} IS NOT NULL"
+        for dst, _ in _BOOK_ATTRS
+    )
+    + " UNION ALL SELECT title, author, 'pub_date', CAST(pub_date AS VARCHAR), pub_date FROM a WHERE pub_date IS NOT NULL)"
+    + " SELECT title, author, attribute, count(DISTINCT value) AS n_values,"
+    + " CASE WHEN attribute = 'pub_date' THEN CAST(min(num) AS VARCHAR) ELSE min(value) END AS chosen"
+    + " FROM v WHERE title IS NOT NULL AND author IS NOT NULL GROUP BY title, author, attribute"
+    + " HAVING count(DISTINCT value) >= 2"
+)
+
 # Job name -> DuckDB SQL stating its result.
 BY_QUERY: dict[str, str] = {
     "load_books": LOAD_BOOKS,
@@ -348,4 +398,7 @@ BY_QUERY: dict[str, str] = {
     "available_copies": AVAILABLE_COPIES,
     "backfill_read_counts": BACKFILL_READ_COUNTS,
     "screen_posts": SCREEN_POSTS,
+    "decide_reservations": DECIDE_RESERVATIONS,
+    "check_unique": CHECK_UNIQUE,
+    "conflicting_book_attributes": CONFLICTING_BOOK_ATTRIBUTES,
 }

@@ -271,10 +271,12 @@ def validated_insert(
     tables: dict[str, DataFrame],
     id_col: str,
     extra_rules: list[tuple[str, F.Column]] | None = None,
+    width_columns: list[str] | None = None,
 ) -> DataFrame:
     """Judge candidate rows of table ``name`` by its declared rules, first failing wins.
 
-    Order: any ``extra_rules`` (conditions TRUE on failure), 'not_null', 'width',
+    Order: any ``extra_rules`` (conditions TRUE on failure), 'not_null', 'width' (all declared
+    widths, or only ``width_columns``),
     'check', 'foreign_key', then 'primary_key': a key already stored, or shared by
     two or more candidates still standing at that step, all of which fail.
     Returns the candidates with ``reason`` (NULL when accepted).
@@ -288,6 +290,8 @@ def validated_insert(
     steps.append(("not_null", not_null))
     wide = F.lit(False)
     for c in spec.columns:
+        if width_columns is not None and c.name not in width_columns:
+            continue
         cond = _too_wide(c)
         if cond is not None:
             wide = wide | F.coalesce(cond, F.lit(False))

@@ -295,6 +295,7 @@ def _judge_posts(screened: DataFrame, t: dict[str, DataFrame]) -> DataFrame:
         t,
         "submission_id",
         extra_rules=[("screened", F.col("screen_code").isNotNull())],
+        width_columns=["text"],
     )
     codes = screened.select("submission_id", F.col("code").alias("screen_code"))
     return judged.join(codes, "submission_id").select(

@@ -256,3 +256,35 @@ def test_increment_merges_equal_full_loads(spark, data_root):
     ]:
         assert merged.columns == full.columns
         assert merged.exceptAll(full).count() == 0 and full.exceptAll(merged).count() == 0
+
+
+def test_post_insert_checks_in_order(spark):
+    from librovan.plans.jobs import _judge_posts
+
+    users = rows(spark, "users", [dict(user_id="U1", type="P"), dict(user_id="U2", type="L"), dict(user_id="U1234567890", type="P")])
+    loans = rows(spark, "loans", [
+        dict(signature="S1", user_id="U1", stopdate=DAY, town="T", province="P", type="L", time=0),
+        dict(signature="S2", user_id="U1234567890", stopdate=DAY, town="T", province="P", type="L", time=0),
+    ])
+    posts = rows(spark, "posts", [dict(signature="S9", user_id="U1", stopdate=DAY, post_date=dt.datetime(2024, 12, 1), text="x", likes=0, dislikes=0)])
+    later = dt.datetime(2024, 12, 1)
+    subs = spark.createDataFrame(
+        [
+            (1, "S1", "U2", DAY, later, "hi", 0, 0),  # library user
+            (2, "S1", "U1", DAY, later, None, 0, 0),  # no text
+            (3, "S1", "U1", DAY, later, "y" * 2001, 0, 0),  # too long
+            (4, "S1", "U1", DAY, dt.datetime(2024, 11, 23), "hi", 0, 0),  # not after the stop day
+            (5, "S7", "U1", DAY, later, "hi", 0, 0),  # no such loan
+            (6, "S1", "U1", DAY, later, "a", 0, 0),  # two submissions share a key
+            (7, "S1", "U1", DAY, later, "b", 0, 0),
+            (8, "S2", "U1234567890", DAY, later, "ok", 0, 0),  # over-wide user id is not a post rule
+        ],
+        "submission_id long, signature string, user_id string, stopdate date, post_date timestamp_ntz, "
+        "text string, likes int, dislikes int",
+    )
+    judged = _judge_posts(T.screen_posts(subs, users), {"users": users, "loans": loans, "posts": posts})
+    got = {r.submission_id: (r.status, r.code) for r in judged.collect()}
+    assert got == {
+        1: ("screened", -20001), 2: ("not_null", None), 3: ("width", None), 4: ("check", None),
+        5: ("foreign_key", None), 6: ("primary_key", None), 7: ("primary_key", None), 8: ("accepted", None),
+    }

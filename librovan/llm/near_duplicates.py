@@ -1,9 +1,10 @@
 """Group documents whose sets of five-word shingles are at least three quarters alike.
 
-Every distinct set gets a MinHash signature and is posted under its first
-coordinate values.  Two sets that agree on enough of the whole signature must
-share one of those postings, so only sets posted together are compared, and
-only those above the match threshold are confirmed on their full sets.
+Every distinct set gets a MinHash signature.  The first coordinates, its
+prefix, are an inverted index: a set is posted under each of their values, and
+two sets that are alike share a posting but for a chance of 0.25 ** 12.  Sets
+posted together are then compared on the rest of the signature, and only those
+that agree on enough of it are confirmed on their full sets.
 
 Two passes keep large groups cheap.  The first links each posted set to one
 like it, which joins a group of n copies by about n links.  The second compares
@@ -21,15 +22,13 @@ from librovan.llm.common import documents, map_pieces, pieces, stored
 from librovan.llm.components import components
 
 SHINGLE_WORDS, LEAST_SHARE = 5, 75
-#: Coordinates of a signature, and how many must agree. Sets that are 75 % alike agree on 48 on average
-#: and on fewer than 32 once in a million pairs.
-COORDINATES, LEAST_MATCHES = 64, 32
-POSTED = COORDINATES - LEAST_MATCHES + 1
+#: Coordinates that sets are posted under, and those that posted sets are compared on.
+POSTED, COMPARED = 12, 256
 #: Members of one posting that are compared in one go.
 BLOCK = 2_000
 
 _random = np.random.default_rng(11)
-MULTIPLIERS, MASKS = (_random.integers(0, 2**63, COORDINATES, np.int64).astype(np.uint64) << np.uint64(1) | np.uint64(1) for _ in range(2))
+MULTIPLIERS, MASKS = (_random.integers(0, 2**63, POSTED, np.int64).astype(np.uint64) << np.uint64(1) | np.uint64(1) for _ in range(2))
 BYTES = _random.integers(0, 2**63, 256, np.int64).astype(np.uint64)
 STEP = np.uint64(0x9E3779B97F4A7C15)
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -63,13 +62,22 @@ def shingle_set(text: str | None) -> np.ndarray:
     return np.unique(shingles)
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
-    """The least value of each of the hash functions over a set."""
-    least = np.full(COORDINATES, 2**64 - 1, np.uint64)
-    for start in range(0, len(shingles), 2048):
-        part = shingles[None, start : start + 2048]
+def posted_values(shingles: np.ndarray) -> np.ndarray:
+    """The least value that each of several hash functions takes on a set."""
+    least = np.full(POSTED, 2**64 - 1, np.uint64)
+    for start in range(0, len(shingles), 8192):
+        part = shingles[None, start : start + 8192]
         least = np.minimum(least, ((part ^ MASKS[:, None]) * MULTIPLIERS[:, None]).min(axis=1))
-    return least
+    return mixed(least + np.arange(POSTED, dtype=np.uint64) * STEP)
+
+
+def compared_values(shingles: np.ndarray) -> np.ndarray:
+    """A byte of the least hash in each of 256 equal ranges, from a sorted set; 0 where a range is empty."""
+    ranges = (shingles >> np.uint64(56)).astype(np.int64)
+    first = np.flatnonzero(np.diff(ranges, prepend=-1))
+    values = np.zeros(COMPARED, np.uint8)
+    values[ranges[first]] = shingles[first] % np.uint64(255) + np.uint64(1)
+    return values
 
 
 def set_name(shingles: np.ndarray) -> int:
@@ -78,7 +86,7 @@ def set_name(shingles: np.ndarray) -> int:
 
 
 def describe_sets(docs: DataFrame) -> DataFrame:
-    """Per row: doc_id, n_shingles, and the set's name (node) and signature, null for empty sets."""
+    """Per row: doc_id, n_shingles, and the set's name (node) and signature (posted, compared), null for empty sets."""
 
     def describe(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = [shingle_set(t) for t in batch.column("text").to_pylist()]
@@ -87,70 +95,67 @@ def describe_sets(docs: DataFrame) -> DataFrame:
                 "doc_id": batch.column("doc_id"),
                 "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                 "node": pa.array([set_name(s) if len(s) else None for s in sets], pa.int64()),
-                "signature": pa.array([signature(s).tobytes() if len(s) else None for s in sets], pa.binary()),
+                "posted": pa.array([posted_values(s).view(np.int64) if len(s) else None for s in sets], pa.list_(pa.int64())),
+                "compared": pa.array([compared_values(s).tobytes() if len(s) else None for s in sets], pa.binary()),
             }
         )
 
-    return map_pieces(docs, describe, "doc_id long, n_shingles long, node long, signature binary")
-
-
-def post(sets: DataFrame) -> DataFrame:
-    """Each set under its first coordinate values: posting, node, and a byte of every coordinate."""
-
-    def run(batches):
-        for batch in pieces(batches, 2048):
-            values = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint64).reshape(-1, COORDINATES)
-            keys = mixed(values[:, :POSTED] + np.arange(POSTED, dtype=np.uint64) * STEP)
-            nodes = np.repeat(batch.column("node").to_numpy(), POSTED)
-            yield pa.RecordBatch.from_pydict({"posting": keys.ravel().view(np.int64), "node": nodes})
-
-    return sets.mapInArrow(run, "posting long, node long")
+    return map_pieces(docs, describe, "doc_id long, n_shingles long, node long, posted array<long>, compared binary")
 
 
 def compare(rows: np.ndarray, every_pair: bool) -> list[np.ndarray]:
-    """Pairs of one posting's members whose signatures match and that are in different groups.
+    """Pairs of one posting's members that may be alike and are in different groups.
 
-    ``rows`` has node, component and the signature's bytes.  Unless every pair
-    is wanted, each member is paired with the first one like it only.
+    The share of compared values on which two sets agree estimates their
+    likeness; a pair goes on if that is within five standard deviations of the
+    wanted share, and the sizes allow it.  Unless every pair is wanted, each
+    member is paired with the first one like it only.
     """
-    found, open_rows = [], rows
-    while len(open_rows) > 1:
-        first, rest = open_rows[0], open_rows[1:]
-        alike = (rest["bytes"] == first["bytes"]).sum(axis=1) >= LEAST_MATCHES
+    found, left = [], rows
+    while len(left) > 1:
+        first, rest = left[0], left[1:]
+        filled = (rest["compared"] | first["compared"]) != 0
+        used = filled.sum(axis=1)
+        agreed = ((rest["compared"] == first["compared"]) & filled).sum(axis=1)
+        small, large = np.minimum(rest["size"], first["size"]), np.maximum(rest["size"], first["size"])
+        share = LEAST_SHARE / 100
+        unseen = np.clip(1 - used * (1 + share) / (small + large), 0, 1)
+        least = used * share - 5 * np.sqrt(used * share * (1 - share) * unseen) - 2
+        alike = (agreed >= least) & (100 * small >= LEAST_SHARE * large)
         new = rest[alike & (rest["component"] != first["component"])]
         if len(new):
             found.append(np.stack([np.full(len(new), first["node"]), new["node"]], axis=1))
-        open_rows = rest if every_pair else rest[~alike]
+        left = rest if every_pair else rest[~alike]
     return found
 
 
-ROW = np.dtype([("group", np.int64), ("node", np.int64), ("component", np.int64), ("bytes", np.uint8, COORDINATES)])
+MEMBER = ("group", "node", "component", "size")
+ROW = np.dtype([*((name, np.int64) for name in MEMBER), ("compared", np.uint8, COMPARED)])
 
 
-def candidate_pairs(postings: DataFrame, sets: DataFrame, every_pair: bool) -> DataFrame:
-    """Pairs of sets that share a posting and match on their signatures, not yet in one component: a, b.
+def candidate_pairs(sets: DataFrame, every_pair: bool) -> DataFrame:
+    """Pairs of sets that share a posting and may be alike, not yet in one component: a, b.
 
-    ``sets`` has node, component and signature.  A posting with very many
+    ``sets`` has node, component, size, posted and compared.  A posting with very many
     members is dealt out in blocks.  For every pair, each two of its blocks meet.
     """
-    known = postings.join(sets.select("node", "component"), "node")
-    several = known.groupBy("posting").agg(F.count("*").alias("members"), F.min("component").alias("low"), F.max("component").alias("high"))
+    postings = sets.select("node", "component", F.explode("posted").alias("posting"))
+    several = postings.groupBy("posting").agg(F.count("*").alias("members"), F.min("component").alias("low"), F.max("component").alias("high"))
     several = several.where("low < high").select("posting", F.ceil(F.col("members") / BLOCK).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     met = F.explode(F.expr("sequence(0, blocks - 1)")) if every_pair else own
     dealt = postings.join(several, "posting").withColumn("own", own).withColumn("met", met)
     group = F.xxhash64("posting", F.least("own", "met"), F.greatest("own", "met")).alias("group")
-    brief = F.expr(f"transform(sequence(0, {COORDINATES - 1}), i -> substring(signature, i * 8 + 5, 1))")
-    members = dealt.select("node", group).join(sets.select("node", "component", F.array_join(F.transform(brief, F.hex), "").alias("bytes")), "node")
-    ordered = members.select("group", "node", "component", "bytes").repartition("group").sortWithinPartitions("group", "node")
+    members = dealt.select("node", group).join(sets.select("node", "component", "size", "compared"), "node")
+    ordered = members.select(*MEMBER, "compared").repartition("group").sortWithinPartitions("group", "node")
 
     def run(batches):
         left = np.zeros(0, ROW)
         for batch in batches:
             rows = np.zeros(batch.num_rows, ROW)
-            for name in ("group", "node", "component"):
+            for name in MEMBER:
                 rows[name] = batch.column(name).to_numpy()
-            rows["bytes"] = np.frombuffer(bytes.fromhex("".join(batch.column("bytes").to_pylist())), np.uint8).reshape(-1, COORDINATES)
+            rows["compared"] = np.frombuffer(b"".join(batch.column("compared").to_pylist()), np.uint8).reshape(-1, COMPARED)
             rows = np.concatenate((left, rows))
             ends = np.flatnonzero(np.diff(rows["group"])) + 1
             yield from pairs(np.split(rows[: ends[-1]], ends[:-1]) if len(ends) else [])
@@ -191,6 +196,9 @@ def confirmed(pairs: DataFrame, docs: DataFrame, holders: DataFrame) -> DataFram
     return map_pieces(pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right"), check, "a long, b long")
 
 
+SIGNATURE = {"n_shingles": "size", "posted": "posted", "compared": "compared"}
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Group near-duplicate documents: doc_id, n_shingles, component_id, kept.
 
@@ -206,16 +214,20 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     described = stored(spark, describe_sets(docs), "sets")
     last = F.lit(2**63 - 1)
     classes = described.where("n_shingles > 0").groupBy("node").agg(
-        F.min(F.coalesce("doc_id", last)).alias("doc_id"), F.min("signature").alias("signature")
+        F.min(F.coalesce("doc_id", last)).alias("doc_id"), *[F.first(c).alias(n) for c, n in SIGNATURE.items()]
     )
     classes = stored(spark, classes, "classes")
-    holders, postings = classes.select("node", "doc_id"), stored(spark, post(classes), "postings")
-    alone = classes.select("node", F.col("node").alias("component"), "signature")
-    links = stored(spark, confirmed(candidate_pairs(postings, alone, every_pair=False), docs, holders), "links")
-    groups = components(links)
-    grouped = classes.join(groups, "node", "left").select("node", F.coalesce("component", "node").alias("component"), "signature")
-    more = stored(spark, confirmed(candidate_pairs(postings, grouped, every_pair=True), docs, holders), "links")
-    groups = components(links.unionAll(more))
+    holders = classes.select("node", "doc_id")
+
+    def links(component, every_pair):
+        pairs = candidate_pairs(classes.join(groups, "node", "left").withColumn("component", component), every_pair)
+        return stored(spark, confirmed(stored(spark, pairs, "pairs"), docs, holders), "links")
+
+    groups = spark.createDataFrame([], "node long, component long")
+    some = links(F.col("node"), every_pair=False)
+    groups = components(some)
+    more = links(F.coalesce("component", "node"), every_pair=True)
+    groups = components(some.unionAll(more))
     members = classes.join(groups, "node", "left").select("node", "doc_id", F.coalesce("component", "node").alias("component"))
     least = members.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     labels = members.join(least, "component").select("node", "component_id")

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from librovan.llm.bpe import encode_documents
 from librovan.llm.decontaminate import benchmark_matches
+from librovan.llm.html_text import visible_text
+from librovan.llm.language import predict_languages, train_languages
 from librovan.llm.near_duplicates import near_duplicates
+from librovan.llm.nearest import nearest_vectors
 from librovan.llm.quality import GradeModel, grade_documents, train_grades
 from librovan.llm.substrings import drop_repeated_passages
 
@@ -50,3 +53,22 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that quotes a benchmark item, with the item."""
     return benchmark_matches(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's predicted language; a quarter of the documents, by id, is never learnt from."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2
+    counts = train_languages(docs.where(~F.coalesce(held_out, F.lit(False))).select("text", "lang"))
+    return predict_languages(docs, counts).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors of every embedding whose id is divisible by 100."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return nearest_vectors(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visible text of every page."""
+    return visible_text(_table(spark, data_dir, "pages"))

@@ -23,7 +23,7 @@ from librovan.llm.components import components
 
 SHINGLE_WORDS, LEAST_SHARE = 5, 75
 #: Coordinates that sets are posted under, and those that posted sets are compared on.
-POSTED, COMPARED = 12, 256
+POSTED, COMPARED = 12, 512
 #: Members of one posting that are compared in one go.
 BLOCK = 2_000
 
@@ -72,8 +72,8 @@ def posted_values(shingles: np.ndarray) -> np.ndarray:
 
 
 def compared_values(shingles: np.ndarray) -> np.ndarray:
-    """A byte of the least hash in each of 256 equal ranges, from a sorted set; 0 where a range is empty."""
-    ranges = (shingles >> np.uint64(56)).astype(np.int64)
+    """A byte of the least hash in each of 512 equal ranges, from a sorted set; 0 where a range is empty."""
+    ranges = (shingles >> np.uint64(55)).astype(np.int64)
     first = np.flatnonzero(np.diff(ranges, prepend=-1))
     values = np.zeros(COMPARED, np.uint8)
     values[ranges[first]] = shingles[first] % np.uint64(255) + np.uint64(1)
@@ -107,7 +107,7 @@ def compare(rows: np.ndarray, every_pair: bool) -> list[np.ndarray]:
     """Pairs of one posting's members that may be alike and are in different groups.
 
     The share of compared values on which two sets agree estimates their
-    likeness; a pair goes on if that is within five standard deviations of the
+    likeness; a pair goes on if that is within 4.5 standard deviations of the
     wanted share, and the sizes allow it.  Unless every pair is wanted, each
     member is paired with the first one like it only.
     """
@@ -120,7 +120,7 @@ def compare(rows: np.ndarray, every_pair: bool) -> list[np.ndarray]:
         small, large = np.minimum(rest["size"], first["size"]), np.maximum(rest["size"], first["size"])
         share = LEAST_SHARE / 100
         unseen = np.clip(1 - used * (1 + share) / (small + large), 0, 1)
-        least = used * share - 5 * np.sqrt(used * share * (1 - share) * unseen) - 2
+        least = used * share - 4.5 * np.sqrt(used * share * (1 - share) * unseen) - 1
         alike = (agreed >= least) & (100 * small >= LEAST_SHARE * large)
         new = rest[alike & (rest["component"] != first["component"])]
         if len(new):

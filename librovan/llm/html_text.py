@@ -113,10 +113,11 @@ class Page:
         elif tag == "li":
             parent.items += 1
             mark = f"{parent.items}. " if parent.tag == "ol" else "- "
-            text = lay_out(element.parts).replace("\n", "\n" + " " * len(mark))
+            text = re.sub(r"\n(?!\n)", "\n" + " " * len(mark), lay_out(element.parts))
             parent.parts += [1, (mark + text,), 1] if text else []
         else:
-            around = [BLOCKS[tag]] if tag in BLOCKS else []
+            nested = tag in ("ul", "ol") and any(e.tag == "li" for e in self.open)
+            around = [1 if nested else BLOCKS[tag]] if tag in BLOCKS else []
             parent.parts += [*around, *element.parts, *around]
 
     def close_to(self, tags: set[str], limits: set[str]) -> None:
@@ -142,7 +143,7 @@ class Page:
         elif tag == "hr":
             parent.parts.append(2)
         if tag not in VOID:
-            hidden = parent.hidden or tag in INVISIBLE or "hidden" in attributes.lower() and bool(HIDDEN.search(attributes)) or bool(HIDDEN.search(attributes))
+            hidden = parent.hidden or tag in INVISIBLE or bool(HIDDEN.search(attributes))
             self.open.append(Element(tag, hidden, parent.pre or tag in ("pre", "textarea")))
 
     def text(self, text: str) -> None:

@@ -60,7 +60,7 @@ def parse_timestamp(c: ColumnOrName, rx: str = TS_SLASH) -> Column:
     c = _col(c)
     g = [_group(c, rx, i) for i in range(1, 7)]
     return F.when(
-        c.rlike(rx),
+        c.rlike(rx) & (g[5] < 60),  # second 60 would count as the next minute
         F.try_make_timestamp_ntz(g[2], g[1], g[0], g[3], g[4], g[5]),
     )
 

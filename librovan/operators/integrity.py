@@ -178,7 +178,8 @@ def town_blocks(towns: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
         .groupBy("town", "province").agg(F.count(F.lit(1)).alias("blocking_rows"))
         .withColumn("blocking_table", F.lit("users"))
     )
-    services = tables["services"].join(keys, ["town", "province"], "left_semi").select(
+    stops = tables["stops"].join(keys, ["town", "province"], "left_semi").select("town", "province").distinct()
+    services = tables["services"].join(stops, ["town", "province"], "left_semi").select(
         "town", "province", F.col("taskdate").alias("stopdate")
     ).distinct()
     loans = (
@@ -205,7 +206,8 @@ def cascade_delete_towns(
     towns = doomed.select("town", "province").distinct().join(blocked, ["town", "province"], "left_anti")
     gone_muni = doomed.join(towns, ["town", "province"], "left_semi")
     gone_stops = tables["stops"].join(towns, ["town", "province"], "left_semi")
-    gone_services = tables["services"].join(towns, ["town", "province"], "left_semi")
+    stopped = gone_stops.select("town", "province").distinct()
+    gone_services = tables["services"].join(stopped, ["town", "province"], "left_semi")
     removed = _union(
         [
             gone_muni.select(F.lit("municipalities").alias("table_name"), _pk_text("municipalities").alias("row_key")),
@@ -219,7 +221,7 @@ def cascade_delete_towns(
         ).where(~(F.col("_gone").isNotNull() & F.coalesce(F.col("population") < max_population, F.lit(False))))
         .select(muni.columns),
         "stops": tables["stops"].join(towns, ["town", "province"], "left_anti"),
-        "services": tables["services"].join(towns, ["town", "province"], "left_anti"),
+        "services": tables["services"].join(stopped, ["town", "province"], "left_anti"),
     }
     return removed, remaining
 
@@ -258,7 +260,7 @@ def withdraw_copies(copies: DataFrame, loans: DataFrame) -> tuple[DataFrame, Dat
     n = F.coalesce(F.col("n_loans"), F.lit(0)).cast("long")
     decided = candidates.select("signature", "isbn", (n == 0).alias("removed"), n.alias("blocking_loans"))
     removed = decided.where("removed").select("signature", "isbn")
-    remaining = copies.join(removed, ["signature", "isbn"], "left_anti")
+    remaining = copies.join(removed.select("signature"), "signature", "left_anti").select(copies.columns)
     return decided, remaining
 
 
@@ -327,8 +329,8 @@ def validated_insert(
 
     pk = list(spec.primary_key)
     stored = tables[name].select(*pk).distinct().withColumn("_stored", F.lit(True))
-    standing = df.where(F.col("reason").isNull()).groupBy(*pk).agg(F.count(F.lit(1)).alias("_n"))
-    df = df.join(stored, pk, "left").join(standing, pk, "left")
+    submitted = df.groupBy(*pk).agg(F.count(F.lit(1)).alias("_n"))
+    df = df.join(stored, pk, "left").join(submitted, pk, "left")
     dup = F.col("reason").isNull() & (F.col("_stored").isNotNull() | (F.col("_n") >= 2))
     df = df.withColumn("reason", F.when(dup, F.lit("primary_key")).otherwise(F.col("reason")))
     return df.drop("_stored", "_n", *[f"_fk{i}" for i in range(len(fk_flags))]).select(

@@ -10,7 +10,7 @@ once and never fans out copies x loans.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from librovan.functions.text import (
@@ -128,8 +128,12 @@ def loan_provenance(loans: DataFrame, copies: DataFrame, editions: DataFrame, bo
     )
 
 
-# HyperLogLog++ relative standard deviation: 1.5% keeps every estimate well within 5%.
-BORROWER_RSD = 0.015
+# A sketch of 2**14 registers counts small groups exactly and large ones within 5%.
+BORROWER_SKETCH_BITS = 14
+
+
+def _borrowers() -> Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg("user_id", BORROWER_SKETCH_BITS)).cast("double").alias("borrowers")
 
 
 def approx_borrowers_per_book(loans: DataFrame, copies: DataFrame, editions: DataFrame) -> DataFrame:
@@ -139,13 +143,13 @@ def approx_borrowers_per_book(loans: DataFrame, copies: DataFrame, editions: Dat
         loans.select("signature", "user_id")
         .join(owners, "signature")
         .groupBy("title", "author")
-        .agg(F.approx_count_distinct("user_id", BORROWER_RSD).cast("double").alias("borrowers"))
+        .agg(_borrowers())
     )
 
 
 def approx_borrowers_per_town(loans: DataFrame) -> DataFrame:
     return loans.groupBy("town", "province").agg(
-        F.approx_count_distinct("user_id", BORROWER_RSD).cast("double").alias("borrowers")
+        _borrowers()
     )
 
 
@@ -221,7 +225,7 @@ def staging_duplicate_rows(extracts: dict[str, DataFrame]) -> DataFrame:
         # One shuffle: count each distinct row, then sum the counts.
         grouped = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
         part = grouped.agg(
-            F.sum("n").cast("long").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
+            F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
         ).select(
             F.lit(name).alias("table_name"),
             "rows",

@@ -20,7 +20,7 @@ from librovan.operators import reports as Q
 from librovan.functions.text import clean
 from librovan.plans.loading import base_tables, load_all as _load_all
 from librovan.schema import TABLE_ORDER
-from librovan.sources.tables import TableStore, read_log, read_staging
+from librovan.sources.tables import TableStore, fingerprint, read_log, read_staging
 
 # ---------------------------------------------------------------- helpers
 
@@ -37,23 +37,25 @@ def _write_one(spark: SparkSession, label: str, name: str, df: DataFrame) -> Dat
     return TableStore.fresh(spark, label).write(name, df)
 
 
-_RESERVED: dict[str, tuple[DataFrame, DataFrame]] = {}
+#: Paths of results already computed, by the inputs they came from.
+_RESERVED: dict[tuple[str, str], tuple[str, str]] = {}
 
 
 def reserved_snapshot(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """(decisions, loans) after the reservation log is applied to the loaded tables."""
     base = base_tables(spark, data_dir)
-    key = base.root
+    key = (base.root, fingerprint(spark, [f"{data_dir}/reservation_requests.parquet"]))
     if key not in _RESERVED:
         t = base.tables(TABLE_ORDER)
         decisions, loans = R.apply_reservations(
             read_log(spark, data_dir, "reservation_requests"), t["users"], t["copies"], t["loans"], t["services"]
         )
         store = TableStore.fresh(spark, "apply_reservations")
-        loans = store.write("loans", loans)
-        decisions = store.write("reservation_decisions", decisions)
-        _RESERVED[key] = (decisions, loans)
-    return _RESERVED[key]
+        store.write("loans", loans)
+        store.write("reservation_decisions", decisions)
+        _RESERVED[key] = (store.versions["reservation_decisions"][-1], store.versions["loans"][-1])
+    decisions_path, loans_path = _RESERVED[key]
+    return spark.read.parquet(decisions_path), spark.read.parquet(loans_path)
 
 
 def _circulation(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -343,21 +345,23 @@ def convert_reservations(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.convert_reservations(decisions, reqs, t["users"], t["loans"])
 
 
-_APPLIED: dict[str, tuple[DataFrame, DataFrame]] = {}
+_APPLIED: dict[tuple[str, str], tuple[str, str]] = {}
 
 
 def _applied_loans(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    key = base_tables(spark, data_dir).root
+    logs = [f"{data_dir}/{name}.parquet" for name in ("reservation_requests", "loan_requests")]
+    key = (base_tables(spark, data_dir).root, fingerprint(spark, logs))
     if key not in _APPLIED:
         t = _circulation(spark, data_dir)
         decisions, loans = R.apply_loans(
             read_log(spark, data_dir, "loan_requests"), t["users"], t["copies"], t["loans"], t["services"]
         )
         store = TableStore.fresh(spark, "apply_loans")
-        loans = store.write("loans", loans)
-        decisions = store.write("loan_decisions", decisions)
-        _APPLIED[key] = (decisions, loans)
-    return _APPLIED[key]
+        store.write("loans", loans)
+        store.write("loan_decisions", decisions)
+        _APPLIED[key] = (store.versions["loan_decisions"][-1], store.versions["loans"][-1])
+    decisions_path, loans_path = _APPLIED[key]
+    return spark.read.parquet(decisions_path), spark.read.parquet(loans_path)
 
 
 def apply_loans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -150,7 +150,10 @@ def base_tables(spark: SparkSession, data_dir: str) -> TableStore:
     root = f"{work_root(spark)}/librovan/base-{key}"
     cached = _BASE_CACHE.get((root, key))
     if cached is not None:
-        return cached
+        # The session that loaded the tables may have ended; only their paths are kept.
+        current = TableStore(spark, cached.root)
+        current.versions = cached.versions
+        return current
     store = TableStore(spark, root)
     if path_exists(spark, f"{root}/load_counts/v0000/_SUCCESS"):
         for name in BASE_TABLES:

@@ -288,3 +288,20 @@ def test_post_insert_checks_in_order(spark):
         1: ("screened", -20001), 2: ("not_null", None), 3: ("width", None), 4: ("check", None),
         5: ("foreign_key", None), 6: ("primary_key", None), 7: ("primary_key", None), 8: ("accepted", None),
     }
+
+
+def test_second_60_is_not_a_time(spark):
+    from librovan.functions.text import parse_timestamp
+
+    rows = spark.createDataFrame([("31/12/2024  23:59:60",), ("31/12/2024  23:59:59",)], "t string")
+    assert [r[0] is None for r in rows.select(parse_timestamp("t")).collect()] == [True, False]
+
+
+def test_withdrawn_copy_without_isbn_leaves_the_table(spark):
+    from librovan.operators.integrity import withdraw_copies
+
+    schema = "signature string, isbn string, condition string, comments string, deregistered timestamp_ntz"
+    copies = spark.createDataFrame([("AA001", None, "D", None, None), ("AA002", "1", "G", None, None)], schema)
+    loans = spark.createDataFrame([], "signature string, user_id string")
+    decided, remaining = withdraw_copies(copies, loans)
+    assert decided.where("removed").count() == 1 and [r.signature for r in remaining.collect()] == ["AA002"]

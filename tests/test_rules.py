@@ -26,20 +26,20 @@ def edition(isbn, title, author, language, alt=None):
 
 def test_unread_multilingual_books_cases(spark):
     editions = rows(spark, "editions", [
-        edition("E1", "LibroPrueba1", "AutorPrueba1", "spa", "engfreger"),
-        edition("E2", "Libro de Prueba", "Autor", "Spanish", "English,French"),
-        edition("E3", "Dos", "Autor", "spa", "eng"),
+        edition("E1", "Harbour Lights", "Ines Quill", "spa", "engfreger"),
+        edition("E2", "Nine Lanterns", "Tomas Reed", "Spanish", "English,French"),
+        edition("E3", "Salt Road", "Tomas Reed", "spa", "eng"),
     ])
     copies = rows(spark, "copies", [
-        dict(signature="PR002", isbn="E1", condition="G"),
-        dict(signature="CP001", isbn="E2", condition="G"),
-        dict(signature="CP003", isbn="E3", condition="G"),
+        dict(signature="HL101", isbn="E1", condition="G"),
+        dict(signature="NL202", isbn="E2", condition="G"),
+        dict(signature="SR303", isbn="E3", condition="G"),
     ])
-    loans = rows(spark, "loans", [dict(signature="CP001", user_id="U1", stopdate=DAY, town="T", province="P", type="L", time=0)])
+    loans = rows(spark, "loans", [dict(signature="NL202", user_id="U1", stopdate=DAY, town="T", province="P", type="L", time=0)])
     out = [tuple(r) for r in Q.unread_multilingual_books(editions, copies, loans).collect()]
-    assert out == [("LibroPrueba1", "AutorPrueba1", 4)]
+    assert out == [("Harbour Lights", "Ines Quill", 4)]
     counts = {r.title: r.language_count for r in Q.multilingual_books(editions).collect()}
-    assert counts["Libro de Prueba"] == 4  # Spa, Eng, lis, h,F
+    assert counts["Nine Lanterns"] == 4  # Spa, Eng, lis, h,F
 
 
 def test_alternate_language_chunks(spark):
@@ -169,8 +169,8 @@ def test_decide_returns_statuses(spark):
 def test_read_counts_skip_unknown_copies(spark):
     books = rows(spark, "books", [dict(title="B", author="A")]).withColumn("lecturas", F.lit(None).cast("long"))
     editions = rows(spark, "editions", [edition("E1", "B", "A", "spa")])
-    copies = rows(spark, "copies", [dict(signature="NA009", isbn="E1", condition="G")])
-    new_loans = spark.createDataFrame([("NA009",), ("c930a",)], "signature string")
+    copies = rows(spark, "copies", [dict(signature="QT404", isbn="E1", condition="G")])
+    new_loans = spark.createDataFrame([("QT404",), ("zz505",)], "signature string")
     out = T.update_read_counts(books, new_loans, copies, editions).collect()
     assert [(r.title, r.lecturas) for r in out] == [("B", 1)]
 

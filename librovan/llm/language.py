@@ -79,26 +79,29 @@ class LanguageScorer:
     """Scores whole texts, remembering each run of text between whitespace."""
 
     def __init__(self, model: LanguageModel):
-        self.model, self.memo, self.rows = model, {}, [np.zeros(len(model.languages) + 1)]
-
-    def learn(self, run: str) -> int:
-        words = WORD.findall(run.lower())
-        if not words:
-            return 0
-        self.rows.append(np.append(sum(self.model.word(w) for w in words), len(words)))
-        return len(self.rows) - 1
+        self.model, self.memo, self.table = model, {}, np.zeros((1, len(model.languages) + 1))
+
+    def learn(self, runs: set[str]) -> None:
+        """Add runs to the memo, which names each one's row of scores and word count; row 0 is for runs without words."""
+        rows = []
+        for run in runs:
+            words = WORD.findall(run.lower())
+            self.memo[run] = len(self.table) + len(rows) if words else 0
+            if words:
+                rows.append(np.append(sum(self.model.word(w) for w in words), len(words)))
+        if rows:
+            self.table = np.concatenate((self.table, rows))
 
     def predict(self, texts: list[str]) -> list[tuple[str, float]]:
         """Each text's best language and that language's probability."""
         if len(self.memo) > MEMO_RUNS:
             self.memo.clear()
-            del self.rows[1:]
+            self.table = self.table[:1]
         split = [t.split() for t in texts]
-        for run in {r for runs in split for r in runs}.difference(self.memo):
-            self.memo[run] = self.learn(run)
-        table, out = np.array(self.rows), []
+        self.learn({r for runs in split for r in runs}.difference(self.memo))
+        out = []
         for runs in split:
-            total = table[np.fromiter(map(self.memo.__getitem__, runs), np.int64, len(runs))].sum(axis=0)
+            total = self.table[np.fromiter(map(self.memo.__getitem__, runs), np.int64, len(runs))].sum(axis=0)
             scores, words = total[:-1], total[-1]
             if not words or not len(scores):
                 out.append((NO_LANGUAGE, 0.0))

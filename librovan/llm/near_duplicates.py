@@ -4,7 +4,8 @@ Every distinct set gets a MinHash signature.  The first coordinates, its
 prefix, are an inverted index: a set is posted under each of their values, and
 two sets that are alike share a posting but for a chance of 0.25 ** 12.  Sets
 posted together are then compared on the rest of the signature, and only those
-that agree on enough of it are confirmed on their full sets.
+that agree on enough of it are confirmed on their full sets.  A short set's
+signature lists all its shingles, which settles the comparison at once.
 
 Two passes keep large groups cheap.  The first links each posted set to one
 like it, which joins a group of n copies by about n links.  The second compares
@@ -24,6 +25,8 @@ from librovan.llm.components import components
 SHINGLE_WORDS, LEAST_SHARE = 5, 75
 #: Coordinates that sets are posted under, and those that posted sets are compared on.
 POSTED, COMPARED = 12, 512
+#: Sets of at most so many shingles are listed whole in their signature.
+LISTED = 256
 #: Members of one posting that are compared in one go.
 BLOCK = 2_000
 
@@ -71,13 +74,31 @@ def posted_values(shingles: np.ndarray) -> np.ndarray:
     return mixed(least + np.arange(POSTED, dtype=np.uint64) * STEP)
 
 
-def compared_values(shingles: np.ndarray) -> np.ndarray:
-    """A byte of the least hash in each of 512 equal ranges, from a sorted set; 0 where a range is empty."""
-    ranges = (shingles >> np.uint64(55)).astype(np.int64)
-    first = np.flatnonzero(np.diff(ranges, prepend=-1))
-    values = np.zeros(COMPARED, np.uint8)
-    values[ranges[first]] = shingles[first] % np.uint64(255) + np.uint64(1)
-    return values
+def signature(shingles: np.ndarray) -> bytes:
+    """The upper halves of a short set's hashes; of a longer one, its compared values."""
+    halves = (shingles >> np.uint64(32)).astype(np.uint32)
+    return halves.tobytes() if len(halves) <= LISTED else compared_values(halves, np.zeros(len(halves), np.int64), 1).tobytes()
+
+
+def compared_values(halves: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
+    """Per row, a byte of the least hash in each of 512 equal ranges; 0 where a range is empty."""
+    cells = row * COMPARED + (halves >> np.uint32(23))
+    first = np.flatnonzero(np.diff(cells, prepend=-1))
+    values = np.zeros(rows * COMPARED, np.uint8)
+    values[cells[first]] = halves[first] % np.uint32(255) + np.uint32(1)
+    return values.reshape(rows, COMPARED)
+
+
+def read_signatures(rows: np.ndarray, signatures: list[bytes]) -> None:
+    """Fill in the compared values of all rows, and the list of the short sets."""
+    short = rows["size"] <= LISTED
+    halves = np.frombuffer(b"".join(s for s, whole in zip(signatures, short) if whole), np.uint32)
+    sizes = rows["size"][short]
+    row = np.repeat(np.flatnonzero(short), sizes)
+    rows["compared"] = compared_values(halves, row, len(rows))
+    rows["listed"][row, np.arange(len(halves)) - np.repeat(np.cumsum(sizes) - sizes, sizes)] = halves
+    values = b"".join(s for s, whole in zip(signatures, short) if not whole)
+    rows["compared"][~short] = np.frombuffer(values, np.uint8).reshape(-1, COMPARED)
 
 
 def set_name(shingles: np.ndarray) -> int:
@@ -86,7 +107,7 @@ def set_name(shingles: np.ndarray) -> int:
 
 
 def describe_sets(docs: DataFrame) -> DataFrame:
-    """Per row: doc_id, n_shingles, and the set's name (node) and signature (posted, compared), null for empty sets."""
+    """Per row: doc_id, n_shingles, and the set's name (node) and MinHash values (posted, signature), null for empty sets."""
 
     def describe(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = [shingle_set(t) for t in batch.column("text").to_pylist()]
@@ -96,47 +117,71 @@ def describe_sets(docs: DataFrame) -> DataFrame:
                 "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                 "node": pa.array([set_name(s) if len(s) else None for s in sets], pa.int64()),
                 "posted": pa.array([posted_values(s).view(np.int64) if len(s) else None for s in sets], pa.list_(pa.int64())),
-                "compared": pa.array([compared_values(s).tobytes() if len(s) else None for s in sets], pa.binary()),
+                "signature": pa.array([signature(s) if len(s) else None for s in sets], pa.binary()),
             }
         )
 
-    return map_pieces(docs, describe, "doc_id long, n_shingles long, node long, posted array<long>, compared binary")
+    return map_pieces(docs, describe, "doc_id long, n_shingles long, node long, posted array<long>, signature binary")
 
 
-def compare(rows: np.ndarray, every_pair: bool) -> list[np.ndarray]:
-    """Pairs of one posting's members that may be alike and are in different groups.
+def maybe_alike(first: np.void, rows: np.ndarray) -> np.ndarray:
+    """Whether each row's set may be like the first one.
 
     The share of compared values on which two sets agree estimates their
     likeness; a pair goes on if that is within 4.5 standard deviations of the
-    wanted share, and the sizes allow it.  Unless every pair is wanted, each
-    member is paired with the first one like it only.
+    wanted share, and the sizes allow it.  Two listed sets are then counted out.
+    """
+    share = LEAST_SHARE / 100
+    small, large = np.minimum(rows["size"], first["size"]), np.maximum(rows["size"], first["size"])
+    filled = (rows["compared"] | first["compared"]) != 0
+    used = filled.sum(axis=1)
+    agreed = ((rows["compared"] == first["compared"]) & filled).sum(axis=1)
+    unseen = np.clip(1 - used * (1 + share) / (small + large), 0, 1)
+    least = used * share - 4.5 * np.sqrt(used * share * (1 - share) * unseen) - 1
+    alike = (agreed >= least) & (100 * small >= LEAST_SHARE * large)
+    listed = np.flatnonzero(alike & (large <= LISTED))
+    if len(listed):
+        own = first["listed"][: first["size"]]
+        others = rows["listed"][listed, : large[listed].max()]
+        shared = (own[np.minimum(np.searchsorted(own, others), len(own) - 1)] == others).sum(axis=1)
+        alike[listed] = 100 * shared >= LEAST_SHARE * (small[listed] + large[listed] - shared)
+    return alike
+
+
+def compare(rows: np.ndarray, every_pair: bool) -> list[np.ndarray]:
+    """Pairs of one posting's members that may be alike and are in different components.
+
+    Unless every pair is wanted, each member is paired with the first one like
+    it only.  Otherwise, components that two listed sets join count as one from then on.
     """
     found, left = [], rows
     while len(left) > 1:
         first, rest = left[0], left[1:]
-        filled = (rest["compared"] | first["compared"]) != 0
-        used = filled.sum(axis=1)
-        agreed = ((rest["compared"] == first["compared"]) & filled).sum(axis=1)
-        small, large = np.minimum(rest["size"], first["size"]), np.maximum(rest["size"], first["size"])
-        share = LEAST_SHARE / 100
-        unseen = np.clip(1 - used * (1 + share) / (small + large), 0, 1)
-        least = used * share - 4.5 * np.sqrt(used * share * (1 - share) * unseen) - 1
-        alike = (agreed >= least) & (100 * small >= LEAST_SHARE * large)
-        new = rest[alike & (rest["component"] != first["component"])]
+        if every_pair:
+            others = rest[rest["component"] != first["component"]]
+            new = others[maybe_alike(first, others)]
+            sure = np.maximum(new["size"], first["size"]) <= LISTED
+            joined, place = np.unique(new["component"][sure], return_index=True)
+            new = np.concatenate((new[~sure], new[sure][place]))
+            rest["component"][np.isin(rest["component"], joined)] = first["component"]
+            left = rest
+        else:
+            alike = maybe_alike(first, rest)
+            new = rest[alike & (rest["component"] != first["component"])]
+            left = rest[~alike]
         if len(new):
             found.append(np.stack([np.full(len(new), first["node"]), new["node"]], axis=1))
-        left = rest if every_pair else rest[~alike]
     return found
 
 
 MEMBER = ("group", "node", "component", "size")
-ROW = np.dtype([*((name, np.int64) for name in MEMBER), ("compared", np.uint8, COMPARED)])
+ROW = np.dtype([*((name, np.int64) for name in MEMBER), ("compared", np.uint8, COMPARED), ("listed", np.uint32, LISTED)])
 
 
 def candidate_pairs(sets: DataFrame, every_pair: bool) -> DataFrame:
     """Pairs of sets that share a posting and may be alike, not yet in one component: a, b.
 
-    ``sets`` has node, component, size, posted and compared.  A posting with very many
+    ``sets`` has node, component, size, posted and signature.  A posting with very many
     members is dealt out in blocks.  For every pair, each two of its blocks meet.
     """
     postings = sets.select("node", "component", F.explode("posted").alias("posting"))
@@ -146,16 +191,16 @@ def candidate_pairs(sets: DataFrame, every_pair: bool) -> DataFrame:
     met = F.explode(F.expr("sequence(0, blocks - 1)")) if every_pair else own
     dealt = postings.join(several, "posting").withColumn("own", own).withColumn("met", met)
     group = F.xxhash64("posting", F.least("own", "met"), F.greatest("own", "met")).alias("group")
-    members = dealt.select("node", group).join(sets.select("node", "component", "size", "compared"), "node")
-    ordered = members.select(*MEMBER, "compared").repartition("group").sortWithinPartitions("group", "node")
+    members = dealt.select("node", group).join(sets.select("node", "component", "size", "signature"), "node")
+    ordered = members.select(*MEMBER, "signature").repartition("group").sortWithinPartitions("group", "node")
 
     def run(batches):
         left = np.zeros(0, ROW)
-        for batch in batches:
+        for batch in pieces(batches, BLOCK):
             rows = np.zeros(batch.num_rows, ROW)
             for name in MEMBER:
                 rows[name] = batch.column(name).to_numpy()
-            rows["compared"] = np.frombuffer(b"".join(batch.column("compared").to_pylist()), np.uint8).reshape(-1, COMPARED)
+            read_signatures(rows, batch.column("signature").to_pylist())
             rows = np.concatenate((left, rows))
             ends = np.flatnonzero(np.diff(rows["group"])) + 1
             yield from pairs(np.split(rows[: ends[-1]], ends[:-1]) if len(ends) else [])
@@ -196,7 +241,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame, holders: DataFrame) -> DataFram
     return map_pieces(pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right"), check, "a long, b long")
 
 
-SIGNATURE = {"n_shingles": "size", "posted": "posted", "compared": "compared"}
+SIGNATURE = {"n_shingles": "size", "posted": "posted", "signature": "signature"}
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:

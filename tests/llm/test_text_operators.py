@@ -70,7 +70,7 @@ def shingles(text):
 def test_near_duplicates_equal_brute_force(spark):
     rows, pick = [], random.Random(3)
     for base in range(12):
-        words = prose(base, 60).split()
+        words = prose(base, 60 if base % 4 else 300).split()
         for copy in range(6):
             changed = [w if pick.random() > 0.02 * copy else "changed" for w in words]
             rows.append((base * 10 + copy, " ".join(changed)))

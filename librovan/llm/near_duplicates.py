@@ -28,7 +28,7 @@ POSTED, COMPARED = 12, 512
 #: Sets of at most so many shingles are listed whole in their signature.
 LISTED = 256
 #: Members of one posting that are compared in one go.
-BLOCK = 2_000
+BLOCK = 500
 
 _random = np.random.default_rng(11)
 MULTIPLIERS, MASKS = (_random.integers(0, 2**63, POSTED, np.int64).astype(np.uint64) << np.uint64(1) | np.uint64(1) for _ in range(2))
@@ -99,6 +99,7 @@ def read_signatures(rows: np.ndarray, signatures: list[bytes]) -> None:
     rows["listed"][row, np.arange(len(halves)) - np.repeat(np.cumsum(sizes) - sizes, sizes)] = halves
     values = b"".join(s for s, whole in zip(signatures, short) if not whole)
     rows["compared"][~short] = np.frombuffer(values, np.uint8).reshape(-1, COMPARED)
+    rows["filled"] = np.count_nonzero(rows["compared"], axis=1)
 
 
 def set_name(shingles: np.ndarray) -> int:
@@ -133,9 +134,10 @@ def maybe_alike(first: np.void, rows: np.ndarray) -> np.ndarray:
     """
     share = LEAST_SHARE / 100
     small, large = np.minimum(rows["size"], first["size"]), np.maximum(rows["size"], first["size"])
-    filled = (rows["compared"] | first["compared"]) != 0
-    used = filled.sum(axis=1)
-    agreed = ((rows["compared"] == first["compared"]) & filled).sum(axis=1)
+    cells = np.flatnonzero(first["compared"])
+    values = rows["compared"][:, cells]
+    used = rows["filled"] + len(cells) - np.count_nonzero(values, axis=1)
+    agreed = np.count_nonzero(values == first["compared"][cells], axis=1)
     unseen = np.clip(1 - used * (1 + share) / (small + large), 0, 1)
     least = used * share - 4.5 * np.sqrt(used * share * (1 - share) * unseen) - 1
     alike = (agreed >= least) & (100 * small >= LEAST_SHARE * large)
@@ -175,7 +177,7 @@ def compare(rows: np.ndarray, every_pair: bool) -> list[np.ndarray]:
 
 
 MEMBER = ("group", "node", "component", "size")
-ROW = np.dtype([*((name, np.int64) for name in MEMBER), ("compared", np.uint8, COMPARED), ("listed", np.uint32, LISTED)])
+ROW = np.dtype([*((name, np.int64) for name in MEMBER), ("filled", np.int64), ("compared", np.uint8, COMPARED), ("listed", np.uint32, LISTED)])
 
 
 def candidate_pairs(sets: DataFrame, every_pair: bool) -> DataFrame:
@@ -196,7 +198,7 @@ def candidate_pairs(sets: DataFrame, every_pair: bool) -> DataFrame:
 
     def run(batches):
         left = np.zeros(0, ROW)
-        for batch in pieces(batches, BLOCK):
+        for batch in pieces(batches, 2_000):
             rows = np.zeros(batch.num_rows, ROW)
             for name in MEMBER:
                 rows[name] = batch.column(name).to_numpy()

@@ -2,8 +2,8 @@
 
 A micro-batch may run again after a failure, with the same batch id.  Each
 attempt writes its output to a folder of its own, and the first attempt to
-finish claims the batch by creating ``_commits/<batch id>`` (create fails if
-the file exists).  Readers only follow commit files, so a replayed batch is
+finish claims the batch with ``_commits/<batch id>``, a file that is written
+under another name and then renamed, so it is there whole or not at all.  Readers only follow commit files, so a replayed batch is
 neither lost nor counted twice, and nothing is ever deleted or overwritten.
 """
 
@@ -37,13 +37,12 @@ class BatchLog:
         folder = f"batch-{batch_id:010d}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(f"{self.dir}/{folder}")
         p, fs = _hadoop_path(self.spark, self._commit_path(batch_id))
-        try:
-            out = fs.create(p, False)
-            out.writeBytes(folder)
-            out.close()
-        except Exception:
-            if not fs.exists(p):
-                raise
+        draft, _ = _hadoop_path(self.spark, f"{self.dir}/_commits/draft-{folder}")
+        out = fs.create(draft, False)
+        out.writeBytes(folder)
+        out.close()
+        if not fs.rename(draft, p) and not fs.exists(p):
+            raise OSError(f"cannot commit batch {batch_id} of {self.dir}")
 
     def _entries(self) -> list[tuple[int, str]]:
         p, fs = _hadoop_path(self.spark, f"{self.dir}/_commits")

@@ -15,6 +15,7 @@ from librovan.plans.loading import base_tables
 from librovan.schema import TABLE_ORDER
 from librovan.sources.tables import read_log, read_staging
 from librovan.streaming import jobs as S
+from librovan.streaming.batches import BatchLog
 
 
 @pytest.fixture(scope="module")
@@ -128,3 +129,14 @@ def test_return_requests_stream(spark, data_dir):
     assert same_rows(got, decisions.select("request_id", "status", "closed_user_id"))
     assert same_rows(results["last"][1], loans)
 
+
+
+def test_a_crash_while_committing_loses_no_batch(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path), "numbers")
+    log.write(0, spark.range(3))
+    # What an attempt leaves that ends after it created its commit file and before it wrote the content.
+    (tmp_path / "numbers" / "_commits" / "draft-batch-0000000001-dead").touch()
+    assert log.batch_ids() == [0] and not log.committed(1)
+    log.write(1, spark.range(3, 5))
+    log.write(1, spark.range(100))
+    assert sorted(r.id for r in log.read_all().collect()) == [0, 1, 2, 3, 4]

@@ -8,24 +8,33 @@ ones.
 
 from __future__ import annotations
 
-import regex
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from librovan.llm.common import documents, map_pieces
+from librovan.llm.common import documents, map_pieces, stored
 
 LONGEST, UNSEEN = 5, 0.1
 NO_LANGUAGE = "und"
-WORD = regex.compile(r"\p{L}+")
-MEMO_RUNS = 400_000
+MEMO_WORDS = 400_000
+
+
+def letters(text: str) -> list[str]:
+    """The runs of letters in a text, in lower case."""
+    text = text.lower()
+    for sign in set(text):
+        if not sign.isalpha() and not sign.isspace():
+            text = text.replace(sign, " ")
+    return text.split()
 
 
 def word_counts(texts: DataFrame, max_words: int) -> DataFrame:
     """The most frequent words of each language with their counts: lang, word, count."""
     words = texts.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), F.lit(1))).alias("word"))
-    counts = words.groupBy("lang", "word").count()
+    counts = stored(texts.sparkSession, words.groupBy("lang", "word").count(), "words")
     # A count that at most max_words words reach, from a histogram of counts.
     levels = counts.groupBy("lang", F.floor(F.log2("count") * 4).alias("level")).agg(F.count("*").alias("words")).collect()
     floors = []
@@ -43,69 +52,71 @@ def word_counts(texts: DataFrame, max_words: int) -> DataFrame:
     return counts.join(F.broadcast(chosen), "lang").where(F.floor(F.log2("count") * 4) >= F.col("lowest")).drop("lowest")
 
 
+def grams(word: str, n: int) -> list[str]:
+    """A word's parts of n characters, its edges marked with spaces; for 0, the word itself."""
+    marked = f" {word} "
+    return [marked[i : i + n] for i in range(len(marked) - n + 1)] if n else [word]
+
+
 class LanguageModel:
     """Log frequencies of words and n-grams for each language."""
 
     def __init__(self, counts: list[tuple[str, str, int]]):
         self.languages = sorted({lang for lang, _, _ in counts})
-        column = {lang: i for i, lang in enumerate(self.languages)}
-        tables: dict[int, dict[str, np.ndarray]] = {n: {} for n in range(LONGEST + 1)}  # 0: whole words
-        for lang, word, count in counts:
-            marked = f" {word} "
-            grams = [(0, word), *((n, marked[i : i + n]) for n in range(1, LONGEST + 1) for i in range(len(marked) - n + 1))]
-            for n, gram in grams:
-                if gram not in tables[n]:
-                    tables[n][gram] = np.zeros(len(column))
-                tables[n][gram][column[lang]] += count
-        self.tables = {}
-        for n, table in tables.items():
-            totals = sum(table.values(), np.zeros(len(column))) + UNSEEN * max(len(table), 1)
-            self.tables[n] = {gram: np.log((c + UNSEEN) / totals) for gram, c in table.items()}
-
-    def word(self, word: str) -> np.ndarray:
-        """One word's score per language."""
-        known = self.tables[0].get(word)
-        if known is not None:
-            return known
-        marked = f" {word[:64]} "
-        for n in range(min(LONGEST, len(marked)), 0, -1):
-            found = [g for i in range(len(marked) - n + 1) if (g := self.tables[n].get(marked[i : i + n])) is not None]
-            if found:
-                return np.mean(found, axis=0)
-        return np.zeros(len(self.languages))
+        width = len(self.languages)
+        column = np.array([self.languages.index(lang) for lang, _, _ in counts], np.int64)
+        weight = np.array([count for _, _, count in counts], float)
+        self.rows: list[dict[str, int]] = []  # for words (0) and n-grams of 1 to 5: the row of scores each has
+        scores, first = [np.zeros((1, width))], 1
+        for n in range(LONGEST + 1):
+            known: dict[str, int] = {}
+            found = [[known.setdefault(g, first + len(known)) for g in grams(word, n)] for _, word, _ in counts]
+            source = np.repeat(np.arange(len(counts)), [len(f) for f in found])
+            cells = (np.fromiter(chain.from_iterable(found), np.int64) - first) * width + column[source]
+            table = np.bincount(cells, weight[source], len(known) * width).reshape(len(known), width) + UNSEEN
+            scores.append(np.log(table / table.sum(axis=0)))
+            self.rows.append(known)
+            first += len(known)
+        self.scores = np.concatenate(scores)
+
+    def rows_of(self, word: str) -> list[int]:
+        """The rows whose mean scores a word: its own, or those of its longest known n-grams."""
+        if word in self.rows[0]:
+            return [self.rows[0][word]]
+        for n in range(min(LONGEST, len(word) + 2), 0, -1):
+            if found := [row for row in map(self.rows[n].get, grams(word, n)) if row]:
+                return found
+        return [0]
+
+    def words(self, words: list[str]) -> np.ndarray:
+        """The scores of words, one column per language."""
+        found = [self.rows_of(w) for w in words]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        flat = np.fromiter(chain.from_iterable(found), np.int64)
+        return np.add.reduceat(self.scores[flat], np.cumsum(sizes) - sizes) / sizes[:, None]
 
 
 class LanguageScorer:
-    """Scores whole texts, remembering each run of text between whitespace."""
+    """Scores whole texts, remembering the words it has seen."""
 
     def __init__(self, model: LanguageModel):
-        self.model, self.memo, self.table = model, {}, np.zeros((1, len(model.languages) + 1))
-
-    def learn(self, runs: set[str]) -> None:
-        """Add runs to the memo, which names each one's row of scores and word count; row 0 is for runs without words."""
-        rows = []
-        for run in runs:
-            words = WORD.findall(run.lower())
-            self.memo[run] = len(self.table) + len(rows) if words else 0
-            if words:
-                rows.append(np.append(sum(self.model.word(w) for w in words), len(words)))
-        if rows:
-            self.table = np.concatenate((self.table, rows))
+        self.model, self.memo, self.table = model, {}, np.zeros((0, len(model.languages)))
 
     def predict(self, texts: list[str]) -> list[tuple[str, float]]:
         """Each text's best language and that language's probability."""
-        if len(self.memo) > MEMO_RUNS:
+        if len(self.memo) > MEMO_WORDS:
             self.memo.clear()
-            self.table = self.table[:1]
-        split = [t.split() for t in texts]
-        self.learn({r for runs in split for r in runs}.difference(self.memo))
+            self.table = self.table[:0]
+        split = [letters(t) for t in texts]
+        if new := list(set(chain.from_iterable(split)).difference(self.memo)):
+            self.memo.update(zip(new, range(len(self.table), len(self.table) + len(new))))
+            self.table = np.concatenate((self.table, self.model.words(new)))
         out = []
-        for runs in split:
-            total = self.table[np.fromiter(map(self.memo.__getitem__, runs), np.int64, len(runs))].sum(axis=0)
-            scores, words = total[:-1], total[-1]
-            if not words or not len(scores):
+        for words in split:
+            if not words or not self.model.languages:
                 out.append((NO_LANGUAGE, 0.0))
                 continue
+            scores = self.table[np.fromiter(map(self.memo.__getitem__, words), np.int64, len(words))].sum(axis=0)
             best = int(scores.argmax())
             out.append((self.model.languages[best], float(1 / np.exp(np.clip(scores - scores[best], -700, 0)).sum())))
         return out
@@ -131,13 +142,11 @@ def predict_languages(docs: DataFrame, counts: list[tuple[str, str, int]]) -> Da
     nothing was learnt.  Ties go to the first language in alphabetical order.
     There is one row per row of ``docs``.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(counts)
-    scorers: list[LanguageScorer] = []
+    # A worker reads a broadcast value once, so its tasks share the model and the words seen.
+    shared = docs.sparkSession.sparkContext.broadcast(LanguageScorer(LanguageModel(counts)))
 
     def predict(batch: pa.RecordBatch) -> pa.RecordBatch:
-        if not scorers:
-            scorers.append(LanguageScorer(LanguageModel(shared.value)))
-        found = scorers[0].predict([t or "" for t in batch.column("text").to_pylist()])
+        found = shared.value.predict([t or "" for t in batch.column("text").to_pylist()])
         columns = [batch.column("doc_id"), pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())]
         return pa.RecordBatch.from_arrays(columns, ["doc_id", "lang_pred", "score"])
 

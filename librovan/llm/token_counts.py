@@ -22,7 +22,7 @@ from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 from librovan.llm.common import map_pieces
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-LEAF_CHARS = 1024
+LEAF_CHARS = 256
 #: A leaf may end after a character that is not whitespace, if whitespace follows.
 CUT = re.compile(r"(?<=[^\s\x1c-\x1f\x85])(?=[ \t\r\n])")
 
@@ -33,6 +33,11 @@ def load_encoding(content: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def count_parts(parts: list[str], encoding: tiktoken.Encoding) -> list[int]:
+    """The number of tokens of each part."""
+    return [len(encoding.encode_ordinary(part)) for part in parts]
+
+
 def leaves(text: str) -> list[str]:
     """The text in parts of about LEAF_CHARS characters, each ending at a cut."""
     parts, start = [], 0
@@ -87,7 +92,7 @@ class TokenTree:
             last += 1
             text += self.parts[last]
         new = leaves(text)
-        counts = [len(t) for t in encoding.encode_ordinary_batch(new, num_threads=1)]
+        counts = count_parts(new, encoding)
         same = len(new) == last - first + 1
         self.parts[first : last + 1], self.tokens[first : last + 1] = new, counts
         if not same:
@@ -126,7 +131,7 @@ def count_tokens(docs: DataFrame, vocabulary_path: str | None = None) -> DataFra
         rows = []
         for text in batch.column("text").to_pylist():
             parts = leaves(text or "")
-            rows.append([x for p, t in zip(parts, encodings[0].encode_ordinary_batch(parts, num_threads=1)) for x in (len(p), len(t))])
+            rows.append([x for p, t in zip(parts, count_parts(parts, encodings[0])) for x in (len(p), t)])
         return pa.RecordBatch.from_arrays([*batch.columns, pa.array(rows, pa.list_(pa.int64()))], [*batch.schema.names, TREE])
 
     return map_pieces(kept, count, StructType([*kept.schema.fields, StructField(TREE, ArrayType(LongType()))]))

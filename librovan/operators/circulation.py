@@ -461,7 +461,7 @@ def apply_loans(
     """Loan requests applied one by one in time order; returns (decisions, new loans)."""
     spark = requests.sparkSession
     static = _checkpoint(_lending_static(requests, users, copies, loans, services, max_open, loan_days))
-    passive_now = (~F.col("user_exists")) | (
+    passive_now = (~F.col("user_exists")) | (~F.col("service_ok")) | (
         ~F.col("res0")
         & (F.col("blocked0") | (F.col("q0") >= max_open) | F.col("banned") | ~F.col("in_service"))
     )
@@ -475,15 +475,26 @@ def apply_loans(
         decided_parts.append(decided.select("request_id", "status"))
         events = _checkpoint(events.unionByName(_events_of(decided)))
         pending = pending.join(ready.select("request_id"), "request_id", "left_anti")
-        # Users now at their limit can only convert reservations; their other requests settle at the end.
+        # Without a reservation to convert, a user at the limit or a copy lent by an earlier
+        # request leaves nothing to change; such requests settle at the end.
         added = events.where(F.col("e_kind") == "insert").groupBy(F.col("e_user").alias("user_id")).agg(
             F.count(F.lit(1)).alias("_added")
         )
-        at_limit = pending.join(added, "user_id", "left").where(
-            ~F.col("res0") & ((F.col("q0") + F.coalesce("_added", F.lit(0))) >= max_open)
-        ).drop("_added")
-        passive = passive.unionByName(at_limit)
-        pending = _checkpoint(pending.join(at_limit.select("request_id"), "request_id", "left_anti"))
+        lent = pending.join(
+            events,
+            (F.col("signature") == F.col("e_sig"))
+            & F.col("e_new").between(F.col("_today"), F.col("_due"))
+            & _before(F.col("e_ts"), F.col("e_id"), F.col("request_ts"), F.col("request_id")),
+            "left_semi",
+        )
+        at_limit = (F.col("q0") + F.coalesce("_added", F.lit(0))) >= max_open
+        pending = _checkpoint(
+            _flag(pending.join(added, "user_id", "left"), lent, "_lent")
+            .withColumn("_settled", ~F.col("res0") & (at_limit | F.col("_lent")))
+            .drop("_added", "_lent")
+        )
+        passive = passive.unionByName(pending.where("_settled").drop("_settled"))
+        pending = pending.where("not _settled").drop("_settled")
     settled = _lending_evaluate(passive, events, max_open, loan_days).select("request_id", "status")
     decisions = settled
     for part in decided_parts:
@@ -614,7 +625,7 @@ def apply_reservations(
     """Reservation requests applied one by one in time order; returns (decisions, new loans).
 
     Reservations only add rows, so a request with no copy free in the
-    snapshot, or from an unknown user, settles at once.  The others run in
+    snapshot, without service on its day or from an unknown user settles at once.  The others run in
     rounds as described in the module documentation.
     """
     spark = requests.sparkSession
@@ -626,7 +637,7 @@ def apply_reservations(
     ).distinct()
     has_cand = cands.select("request_id").distinct().withColumn("_has", F.lit(True))
     base = base.join(has_cand, "request_id", "left")
-    active = F.col("user_exists") & F.col("_has").isNotNull()
+    active = F.col("user_exists") & F.col("service_ok") & F.col("_has").isNotNull()
     pending = _checkpoint(base.where(active).drop("_has"))
     passive = base.where(~active).drop("_has")
     events = _checkpoint(_empty_events(spark))
@@ -645,7 +656,18 @@ def apply_reservations(
             F.col("date").alias("e_new"),
         )
         events = _checkpoint(events.unionByName(made))
-        pending = _checkpoint(pending.join(ready.select("request_id"), "request_id", "left_anti"))
+        # Copies that earlier requests took stay taken; a request without any other settles at the end.
+        taken = cands.join(
+            events,
+            (F.col("signature") == F.col("e_sig"))
+            & F.col("e_new").between(F.col("date"), F.date_add("date", loan_days))
+            & _before(F.col("e_ts"), F.col("e_id"), F.col("request_ts"), F.col("request_id")),
+            "left_semi",
+        )
+        cands = _checkpoint(cands.join(taken.select("request_id", "signature"), ["request_id", "signature"], "left_anti"))
+        left = _checkpoint(_flag(pending.join(ready.select("request_id"), "request_id", "left_anti"), cands, "_has"))
+        passive = passive.unionByName(left.where("not _has").drop("_has"))
+        pending = left.where("_has").drop("_has")
     settled = _reservation_evaluate(passive, cands, events, keys0, loan_days).select("request_id", "status", "signature")
     decisions = settled
     for p in parts:

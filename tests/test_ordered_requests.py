@@ -227,3 +227,45 @@ def test_apply_returns_matches_sequential_model(spark, seed):
     got = {r.request_id: (r.status, r.closed_user_id) for r in decisions.collect()}
     assert got == expected
     assert loan_set(r.asDict() for r in new_loans.collect()) == loan_set(expected_loans)
+
+
+def counted(monkeypatch, name):
+    """Record each call of a function that every round calls once."""
+    calls, original = [], getattr(R, name)
+    monkeypatch.setattr(R, name, lambda *args: calls.append(1) or original(*args))
+    return calls
+
+
+def crowd(users, count):
+    """The given users and as many others, who live where the first one does."""
+    return users + [{**users[0], "user_id": f"N{i}", "ban_up2": None} for i in range(count)]
+
+
+def test_many_loan_requests_for_one_copy_take_few_rounds(spark, monkeypatch):
+    _, users, copies, services, _ = make_world(1)
+    users, copy = crowd(users, 200), next(c for c in copies if c["deregistered"] is None)
+    home = {**services[0], "town": users[0]["town"], "province": users[0]["province"], "taskdate": day(5) + dt.timedelta(days=14)}
+    morning = dt.datetime.combine(day(5), dt.time(8))
+    reqs = [dict(request_id=i, user_id=f"N{i}", signature=copy["signature"], request_ts=morning + dt.timedelta(minutes=i)) for i in range(200)]
+    expected, _ = model_loans(users, copies, [home], [], reqs)
+    u, c, s, lo = frames(spark, users, copies, [home], [])
+    rounds = counted(monkeypatch, "_lending_ready")
+    rq = spark.createDataFrame(reqs, "request_id long, user_id string, signature string, request_ts timestamp_ntz")
+    decisions, _ = R.apply_loans(rq, u, c, lo, s)
+    assert {r.request_id: r.status for r in decisions.collect()} == expected
+    assert list(expected.values()).count("accepted") == 1 and len(rounds) == 1
+
+
+def test_many_reservations_of_one_edition_take_a_round_per_copy(spark, monkeypatch):
+    _, users, copies, services, _ = make_world(1)
+    users, isbn = crowd(users, 100), next(c["isbn"] for c in copies if c["deregistered"] is None)
+    home = {**services[0], "town": users[0]["town"], "province": users[0]["province"], "taskdate": day(9)}
+    morning = dt.datetime.combine(day(5), dt.time(8))
+    reqs = [dict(request_id=i, user_id=f"N{i}", isbn=isbn, date=day(9), request_ts=morning + dt.timedelta(minutes=i)) for i in range(100)]
+    expected, _ = model_reservations(users, copies, [home], [], reqs)
+    u, c, s, lo = frames(spark, users, copies, [home], [])
+    rounds = counted(monkeypatch, "_reservation_ready")
+    rq = spark.createDataFrame(reqs, "request_id long, user_id string, isbn string, date date, request_ts timestamp_ntz")
+    decisions, _ = R.apply_reservations(rq, u, c, lo, s)
+    assert {r.request_id: (r.status, r.signature) for r in decisions.collect()} == expected
+    assert len(rounds) == sum(status == "accepted" for status, _ in expected.values()) > 0

@@ -34,12 +34,16 @@ def chunk_text(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     raw = np.frombuffer(data, np.uint8)
     if not len(raw):
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    rolling = GEAR[raw]
+    # Cuts and digests are those of the text with each run of whitespace as one space, so line breaks do not matter.
+    space = SPACE[raw]
+    places = np.flatnonzero(~(space & np.concatenate(([False], space[:-1]))))
+    space = space[places]
+    plain = np.where(space, np.uint8(32), raw[places])
+    rolling = GEAR[plain]
     width = 1
     while width < WINDOW:  # doubling: the hash of 2n bytes from two hashes of n bytes
         rolling[width:] = rolling[width:] + (rolling[:-width] << np.uint32(width))
         width *= 2
-    space = SPACE[raw]
     word_starts = np.flatnonzero(~space & np.concatenate(([True], space[:-1])))
     cut = (rolling[np.maximum(word_starts - 1, 0)] >> np.uint32(4)) % np.uint32(WORDS_PER_CHUNK) == 0
     numbers = np.concatenate(([0], np.flatnonzero(cut)))
@@ -47,17 +51,14 @@ def chunk_text(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     first = np.concatenate((starts[1:] != starts[:-1], [True]))
     starts, numbers = starts[first], numbers[first]
     words = np.diff(np.append(numbers, len(word_starts)))
-    # Whitespace counts as one kind of byte and trailing whitespace not at all, so line breaks do not matter.
-    values = MIX[np.where(space, 32, raw)]
-    values[space & np.concatenate((space[1:], [True]))] = 0
-    last_space = np.append(starts[1:], len(raw)) - 1
-    values[last_space[space[last_space]]] = 0
-    kept = np.cumsum(values != 0)
-    place = kept - np.repeat(kept[starts], np.diff(np.append(starts, len(raw))))
-    digest = np.add.reduceat(values * powers(int(place.max()) + 2)[np.maximum(place, 0)], starts)
+    values = MIX[plain]
+    ends = np.append(starts[1:], len(plain))
+    values[ends[space[ends - 1]] - 1] = 0  # a chunk's trailing space does not count
+    place = np.arange(len(plain)) - np.repeat(starts, ends - starts)
+    digest = np.add.reduceat(values * powers(int(place.max()) + 1)[place], starts)
     digest ^= digest >> np.uint64(29)
     digest *= PRIME
-    return starts, (digest ^ digest >> np.uint64(32)).view(np.int64), words
+    return places[starts], (digest ^ digest >> np.uint64(32)).view(np.int64), words
 
 
 _powers = np.ones(1, np.uint64)

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import textwrap
 from collections import Counter
 
 import pytest
@@ -99,6 +100,14 @@ def test_repeated_passage_stays_in_the_first_document_only(spark):
     assert cut[3].owner == "x" and drop_repeated_passages(table(spark, [])).count() == 0
 
 
+def test_repeated_passages_may_have_other_line_breaks(spark):
+    passages = [prose(seed, 60) for seed in range(100, 140)]
+    rows = [(i, f"{prose(i + 200, 30)} {p} {prose(i + 300, 30)}") for i, p in enumerate(passages)]
+    rows += [(i + 100, f"{prose(i + 400, 30)}\n\n{textwrap.fill(p, 40)} \r\n{prose(i + 500, 30)}") for i, p in enumerate(passages)]
+    removed = {r.doc_id: r.removed_words for r in drop_repeated_passages(table(spark, rows)).collect()}
+    assert all(removed[i] == 0 and removed[i + 100] >= 35 for i in range(40))
+
+
 def test_benchmark_items_are_found_with_small_edits(spark):
     item = prose(10, 40)
     edited = item[:50] + "Q" + item[52:90] + item[91:]

@@ -45,6 +45,9 @@ IMPLIED = {
     "thead": ({"tbody", "thead", "tfoot", "caption"}, {"table"}),
     "body": ({"head"}, set()),
 }
+#: Where the parts of a table belong: other elements that are open in between end before them.
+PLACES = {"tr": {"table", "thead", "tbody", "tfoot"}} | dict.fromkeys(("thead", "tbody", "tfoot", "caption"), {"table"})
+PLACES |= dict.fromkeys(("td", "th"), {"table", "thead", "tbody", "tfoot", "tr"})
 #: Formatting does not cross the cells of a table, nor does an end tag.
 SCOPE = {"table", "td", "th", "caption"}
 
@@ -97,6 +100,7 @@ class Page:
         self.open = [Element("", False, False)]
 
     def close(self) -> None:
+        self.settle()
         element, parent = self.open.pop(), self.open[-1]
         tag = element.tag
         if element.hidden:
@@ -120,6 +124,13 @@ class Page:
             around = [1 if nested else BLOCKS[tag]] if tag in BLOCKS else []
             parent.parts += [*around, *element.parts, *around]
 
+    def settle(self) -> None:
+        """Lay out the rows that the innermost element has without being part of a table."""
+        element = self.open[-1]
+        if element.rows and element.tag not in PLACES["td"]:
+            element.parts += [1, (align(element.rows),), 1]
+            element.rows = []
+
     def close_to(self, tags: set[str], limits: set[str]) -> None:
         """Close the innermost open element of these, and all in it, unless a limit comes first."""
         for depth in range(len(self.open) - 1, 0, -1):
@@ -130,11 +141,25 @@ class Page:
             if self.open[depth].tag in limits:
                 return
 
+    def close_inside(self, tags: set[str]) -> None:
+        """Close all in the innermost open element of these; what a template holds stays in it."""
+        for depth in range(len(self.open) - 1, 0, -1):
+            if self.open[depth].tag in tags:
+                while len(self.open) > depth + 1:
+                    self.close()
+                return
+            if self.open[depth].tag in ("template", "noscript"):
+                return
+
     def start(self, tag: str, attributes: str) -> None:
         if tag in BLOCKS and tag not in ("li", "option", "body", "html"):
             self.close_to({"p"}, SCOPE)
         if tag in IMPLIED:
             self.close_to(*IMPLIED[tag])
+        if tag in PLACES:
+            self.close_inside(PLACES[tag])
+        else:
+            self.settle()
         if tag in ("td", "th") and self.open[-1].tag in ("table", "thead", "tbody", "tfoot"):
             self.start("tr", "")
         parent = self.open[-1]
@@ -150,6 +175,8 @@ class Page:
         element = self.open[-1]
         if element.hidden or not text:
             return
+        if element.rows and not text.isspace():
+            self.settle()
         text = html.unescape(text) if "&" in text else text
         if element.pre:
             element.parts.append((text,))
@@ -176,8 +203,8 @@ class Page:
         self.text(source[at:])
         while len(self.open) > 1:
             self.close()
-        root = self.open[0]
-        return lay_out([*root.parts, 1, (align(root.rows),)]).strip("\n")
+        self.settle()
+        return lay_out(self.open[0].parts).strip("\n")
 
 
 def visible_text(pages: DataFrame) -> DataFrame:

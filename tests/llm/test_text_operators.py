@@ -189,6 +189,21 @@ def test_page_layout():
     assert Page().read(page) == "One bold\n\nTwo&\nlines\n\n- a\n- b\n  1. c\n\nx         long cell\nwide one  y\n\nend"
 
 
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        ("<table><form><tr><td>x<td>y</form><tr><td>long<td>z</table>", "x     y\nlong  z"),
+        ("<table><tr><form><td>x</td><td>y</td></form><td>z</td></tr></table>", "x  y  z"),
+        ("<table><tbody><div>note<tr><td>x</td></tr></div></tbody></table>", "note\nx"),
+        ("<div>a<td>x</td><td>y</td>b</div>", "a\nx  y\nb"),
+        ("<ul><li><tr><td>x</td></tr></ul>", "- x"),
+        ("<table><template><tr><td>no</td></tr></template><tr><td>x</table>", "x"),
+    ],
+)
+def test_cells_inside_other_elements_stay(page, text):
+    assert Page().read(page) == text
+
+
 def test_pages_with_odd_markup(spark):
     pages = [(1, None), (2, ""), (3, "<p"), (4, "<div>" * 5000 + "deep"), (5, "<!-- open"), (6, "</p></td>a<td>b")]
     found = {r.page_id: r.text for r in visible_text(spark.createDataFrame(pages, "page_id long, html string")).collect()}

@@ -19,9 +19,11 @@ from librovan.llm.common import map_pieces
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>|<[a-zA-Z][^>]*>""", re.S
 )
-HIDDEN = re.compile(
-    r"""(?:^|[\s"'])(?:hidden(?=[\s=/]|$)|style\s*=\s*(?:"[^"]*|'[^']*|\S*?)(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)))""", re.I
-)
+MAY_HIDE = re.compile("hidden|style", re.I)
+#: An attribute's name, and its value in one of the three groups after it.
+ATTRIBUTE = re.compile(r"""([^ \t\n\r\f/][^ \t\n\r\f/=]*)(?:[ \t\n\r\f]*=[ \t\n\r\f]*(?:"([^"]*)"|'([^']*)'|([^ \t\n\r\f]*)))?""")
+#: A style's declarations that can hide an element: property, value, and whether it is important.
+DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility)\s*:\s*([a-z-]+)\s*(!\s*important)?", re.I)
 SPACES = re.compile(r"[ \t\n\r\f]+")
 RAW = {"script", "style", "title", "textarea", "xmp", "iframe", "noembed", "noframes"}
 INVISIBLE = {"head", "script", "style", "title", "template", "noscript", "iframe", "noembed", "noframes", "datalist", "audio", "video", "canvas", "object"}
@@ -52,6 +54,18 @@ PLACES |= dict.fromkeys(("td", "th"), {"table", "thead", "tbody", "tfoot", "tr"}
 SCOPE = {"table", "td", "th", "caption"}
 
 
+def hides(attributes: str) -> bool:
+    """Whether an element with these attributes is hidden, by the attribute of that name or by its style."""
+    if not MAY_HIDE.search(attributes):
+        return False
+    values: dict[str, str] = {}
+    for name, *value in ATTRIBUTE.findall(attributes):
+        values.setdefault(name.lower(), "".join(value))
+    declared = sorted(DECLARATION.findall(html.unescape(values.get("style", ""))), key=lambda d: bool(d[2]))
+    style = {name.lower(): value.lower() for name, value, _ in declared}
+    return "hidden" in values or style.get("display") == "none" or style.get("visibility") in ("hidden", "collapse")
+
+
 class Element:
     """An open element: its parts are texts, (text,) that is laid out already, and numbers of line ends."""
 
@@ -168,7 +182,7 @@ class Page:
         elif tag == "hr":
             parent.parts.append(2)
         if tag not in VOID:
-            hidden = parent.hidden or tag in INVISIBLE or bool(HIDDEN.search(attributes))
+            hidden = parent.hidden or tag in INVISIBLE or hides(attributes)
             self.open.append(Element(tag, hidden, parent.pre or tag in ("pre", "textarea")))
 
     def text(self, text: str) -> None:

@@ -204,6 +204,27 @@ def test_cells_inside_other_elements_stay(page, text):
     assert Page().read(page) == text
 
 
+@pytest.mark.parametrize(
+    "attributes, hidden",
+    [
+        ('title="a hidden gem"', False),
+        ("class='box hidden x'", False),
+        ('style="overflow: hidden !important"', False),
+        ('style="backface-visibility: hidden"', False),
+        ('data-style="display: none"', False),
+        ('style="display: none; display: block"', False),
+        ("hidden", True),
+        ('class="x"HIDDEN=""', True),
+        ("id=a hidden/", True),
+        ("style=display:none", True),
+        ("style = 'color: red; Visibility : Hidden'", True),
+        ('style="display: none !important; display: block"', True),
+    ],
+)
+def test_elements_are_hidden_by_attribute_or_style_only(attributes, hidden):
+    assert Page().read(f"<p {attributes}>x</p>") == ("" if hidden else "x")
+
+
 def test_pages_with_odd_markup(spark):
     pages = [(1, None), (2, ""), (3, "<p"), (4, "<div>" * 5000 + "deep"), (5, "<!-- open"), (6, "</p></td>a<td>b")]
     found = {r.page_id: r.text for r in visible_text(spark.createDataFrame(pages, "page_id long, html string")).collect()}

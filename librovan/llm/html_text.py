@@ -50,6 +50,8 @@ IMPLIED = {
 #: Where the parts of a table belong: other elements that are open in between end before them.
 PLACES = {"tr": {"table", "thead", "tbody", "tfoot"}} | dict.fromkeys(("thead", "tbody", "tfoot", "caption"), {"table"})
 PLACES |= dict.fromkeys(("td", "th"), {"table", "thead", "tbody", "tfoot", "tr"})
+#: Cells of more characters than this do not always widen their column.
+LONG_CELL = 80
 #: Formatting does not cross the cells of a table, nor does an end tag.
 SCOPE = {"table", "td", "th", "caption"}
 
@@ -99,11 +101,21 @@ def lay_out(parts: list) -> str:
 
 
 def align(rows: list[list[str]]) -> str:
-    """Rows of cells in columns as wide as their widest cell; cells are put on one line each."""
+    """Rows of cells in columns as wide as their widest cell; cells are put on one line each.
+
+    Where that would take much more padding than there is text, cells longer
+    than LONG_CELL do not widen their column: they push the rest of their own
+    row to the right, and all other rows stay aligned.
+    """
     rows = [[SPACES.sub(" ", cell) for cell in row] for row in rows if any(row)]
-    widths = [max(len(row[i]) if i < len(row) else 0 for row in rows) for i in range(max(map(len, rows), default=0))]
+    widths = [0] * max(map(len, rows), default=0)
+    short = widths.copy()
+    for row in rows:
+        for i, cell in enumerate(row):
+            widths[i] = max(widths[i], len(cell))
+            short[i] = max(short[i], len(cell) if len(cell) <= LONG_CELL else 0)
     if sum(widths) * len(rows) > 4 * sum(len(c) for row in rows for c in row) + 10_000:
-        widths = [0] * len(widths)  # padding would outgrow the text
+        widths = short
     return "\n".join("  ".join(cell.ljust(width) for cell, width in zip(row, widths)).rstrip() for row in rows)
 
 

@@ -225,6 +225,13 @@ def test_elements_are_hidden_by_attribute_or_style_only(attributes, hidden):
     assert Page().read(f"<p {attributes}>x</p>") == ("" if hidden else "x")
 
 
+def test_one_long_cell_leaves_the_other_rows_aligned():
+    long = prose(30, 400)
+    rows = [("a", "b"), (long, "c"), *[("name", "d")] * 500]
+    page = "<table>" + "".join(f"<tr><td>{a}<td>{b}" for a, b in rows) + "</table>"
+    assert Page().read(page).split("\n") == ["a     b", f"{long}  c", *["name  d"] * 500]
+
+
 def test_pages_with_odd_markup(spark):
     pages = [(1, None), (2, ""), (3, "<p"), (4, "<div>" * 5000 + "deep"), (5, "<!-- open"), (6, "</p></td>a<td>b")]
     found = {r.page_id: r.text for r in visible_text(spark.createDataFrame(pages, "page_id long, html string")).collect()}

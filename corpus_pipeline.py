@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from librovan.llm.bpe import encode_documents
 from librovan.llm.common import stored
 from librovan.llm.decontaminate import without_benchmark_text
-from librovan.llm.near_duplicates import near_duplicates
+from librovan.llm.near_duplicates import without_near_duplicates
 from librovan.llm.quality import grade_documents
 from librovan.llm.queries import GOOD, quality_model
 from librovan.llm.substrings import drop_repeated_passages
@@ -26,8 +26,7 @@ def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group."""
-    dropped = near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return without_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

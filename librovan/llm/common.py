@@ -19,6 +19,19 @@ def documents(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """Every row of ``docs`` under the key of its document: key, row (all its columns).
+
+    The key is the doc_id, which several rows may share.  Each row without one
+    is a document of its own: these rows are stored with keys that count down
+    from the largest long, so they come after all others.
+    """
+    doc_id = F.col("doc_id").cast("long")
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    unnamed = docs.where(doc_id.isNull()).select((F.lit(2**63 - 1) - F.monotonically_increasing_id()).alias("key"), row)
+    return docs.where(doc_id.isNotNull()).select(doc_id.alias("key"), row).unionAll(stored(docs.sparkSession, unnamed, "unnamed"))
+
+
 def pieces(batches: Iterable[pa.RecordBatch], rows: int = PIECE_ROWS) -> Iterator[pa.RecordBatch]:
     """The same rows in small batches, so that few texts are Python strings at any time."""
     for batch in batches:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from librovan.llm.common import documents, map_pieces, pieces, stored
+from librovan.llm.common import keyed, map_pieces, pieces, stored
 from librovan.llm.components import components
 
 SHINGLE_WORDS, LEAST_SHARE = 5, 75
@@ -108,12 +108,13 @@ def set_name(shingles: np.ndarray) -> int:
 
 
 def describe_sets(docs: DataFrame) -> DataFrame:
-    """Per row: doc_id, n_shingles, and the set's name (node) and MinHash values (posted, signature), null for empty sets."""
+    """Per row: key, doc_id, n_shingles, and the set's name (node) and MinHash values (posted, signature), null for empty sets."""
 
     def describe(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = [shingle_set(t) for t in batch.column("text").to_pylist()]
         return pa.RecordBatch.from_pydict(
             {
+                "key": batch.column("key"),
                 "doc_id": batch.column("doc_id"),
                 "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                 "node": pa.array([set_name(s) if len(s) else None for s in sets], pa.int64()),
@@ -122,7 +123,7 @@ def describe_sets(docs: DataFrame) -> DataFrame:
             }
         )
 
-    return map_pieces(docs, describe, "doc_id long, n_shingles long, node long, posted array<long>, signature binary")
+    return map_pieces(docs, describe, "key long, doc_id long, n_shingles long, node long, posted array<long>, signature binary")
 
 
 def maybe_alike(first: np.void, rows: np.ndarray) -> np.ndarray:
@@ -219,7 +220,7 @@ def candidate_pairs(sets: DataFrame, every_pair: bool) -> DataFrame:
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, holders: DataFrame) -> DataFrame:
-    """The pairs that are alike on their full sets; ``holders`` names one document of each set."""
+    """The pairs that are alike on their full sets; ``holders`` has the key of one document of each set."""
     wanted = pairs.select(F.col("a").alias("node")).unionAll(pairs.select("b")).distinct().join(holders, "node")
 
     def read(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -228,7 +229,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame, holders: DataFrame) -> DataFram
         columns = [batch.column("node"), pa.array([s.tobytes() for s in sets], pa.binary())]
         return pa.RecordBatch.from_arrays(columns, ["node", "shingles"]).filter(named)
 
-    texts = docs.withColumn("doc_id", F.coalesce("doc_id", F.lit(2**63 - 1))).join(wanted, "doc_id").select("node", "text")
+    texts = docs.join(wanted, "key").select("node", "text")
     sets = map_pieces(texts, read, "node long, shingles binary")
     left, right = sets.toDF("a", "left"), sets.toDF("b", "right")
 
@@ -254,17 +255,30 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     and kept says whether it is the document's own.  Words are runs without
     ASCII whitespace, with A to Z in lower case.  Documents without words are
     linked with nothing and kept.  There is one row per row of ``docs``; rows
-    that share a doc_id are all kept or all dropped with it.  A null doc_id
-    counts as larger than any other, and its row is kept only in a component without ids.
+    that share a doc_id are all kept or all dropped with it.  Each row without
+    a doc_id is a document of its own that comes after those with one; of a
+    component without ids, whose component_id is null, one row is kept.
     """
-    spark, docs = docs.sparkSession, documents(docs)
+    return grouped(keyed(docs)).drop("key")
+
+
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """The documents that ``near_duplicates`` keeps, with all their columns."""
+    rows = keyed(docs)
+    dropped = grouped(rows).where("not kept").select("key").distinct()
+    return rows.join(dropped, "key", "left_anti").select("row.*")
+
+
+def grouped(rows: DataFrame) -> DataFrame:
+    """The groups of keyed documents, as ``near_duplicates`` describes them, with the key of every row."""
+    spark = rows.sparkSession
+    docs = rows.select("key", F.col("row.doc_id").cast("long").alias("doc_id"), F.col("row.text").cast("string").alias("text"))
     described = stored(spark, describe_sets(docs), "sets")
-    last = F.lit(2**63 - 1)
     classes = described.where("n_shingles > 0").groupBy("node").agg(
-        F.min(F.coalesce("doc_id", last)).alias("doc_id"), *[F.first(c).alias(n) for c, n in SIGNATURE.items()]
+        F.min("key").alias("key"), F.min("doc_id").alias("doc_id"), *[F.first(c).alias(n) for c, n in SIGNATURE.items()]
     )
     classes = stored(spark, classes, "classes")
-    holders = classes.select("node", "doc_id")
+    holders = classes.select("node", "key")
 
     def links(component, every_pair):
         pairs = candidate_pairs(classes.join(groups, "node", "left").withColumn("component", component), every_pair)
@@ -275,10 +289,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     groups = components(some)
     more = links(F.coalesce("component", "node"), every_pair=True)
     groups = components(some.unionAll(more))
-    members = classes.join(groups, "node", "left").select("node", "doc_id", F.coalesce("component", "node").alias("component"))
-    least = members.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    labels = members.join(least, "component").select("node", "component_id")
-    component = F.nullif(F.coalesce("component_id", "doc_id"), last)
-    return described.join(labels, "node", "left").select("doc_id", "n_shingles", component.alias("component_id")).withColumn(
-        "kept", F.col("doc_id").eqNullSafe(F.col("component_id"))
+    members = classes.join(groups, "node", "left").select("node", "key", "doc_id", F.coalesce("component", "node").alias("component"))
+    least = members.groupBy("component").agg(F.min("key").alias("first"), F.min("doc_id").alias("component_id"))
+    labels = members.join(least, "component").select("node", "first", "component_id")
+    alone = F.col("first").isNull()
+    return described.join(labels, "node", "left").select(
+        "key",
+        "doc_id",
+        "n_shingles",
+        F.when(alone, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
+        (alone | (F.col("key") == F.col("first"))).alias("kept"),
     )

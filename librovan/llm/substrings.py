@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from librovan.llm.common import documents, map_pieces, pieces
+from librovan.llm.common import keyed, map_pieces, pieces
 
 #: Bytes the rolling hash looks back on, and one cut per so many word starts on average.
 WINDOW, WORDS_PER_CHUNK = 8, 4
@@ -116,13 +116,11 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 20) -> DataFrame:
     removed_words.  A passage goes when at least ``min_words`` words of it fall
     in chunks that also occur elsewhere; the few words around its first and
     last cut stay.  Repeats within one document stay.  Null and empty texts
-    stay as they are.  Rows that share a doc_id count as one document; rows
-    without one count together as the last.
+    stay as they are.  Rows that share a doc_id count as one document; each
+    row without one is a document of its own, after those with an id.
     """
-    last = F.lit(2**63 - 1)
-    owner = F.coalesce(F.col("doc_id").cast("long"), last)
-    repeated = repeated_chunks(documents(docs).select(owner.alias("owner"), "text"))
-    packed = docs.select(owner.alias("owner"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    packed = keyed(docs).withColumnRenamed("key", "owner")
+    repeated = repeated_chunks(packed.select("owner", F.col("row.text").cast("string").alias("text")))
     joined = packed.join(repeated, "owner", "left")
     texts = joined.select("row", F.col("row.text").cast("string").alias("text"), "chunks")
 

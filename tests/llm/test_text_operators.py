@@ -17,7 +17,7 @@ from librovan.llm.decontaminate import benchmark_matches, closest, without_bench
 from librovan.llm.html_text import Page, visible_text
 from librovan.llm.language import predict_languages, train_languages
 from librovan.llm.lexicon import Lexicon, compile_lexicon
-from librovan.llm.near_duplicates import near_duplicates
+from librovan.llm.near_duplicates import near_duplicates, without_near_duplicates
 from librovan.llm.nearest import nearest_vectors
 from librovan.llm.quality import grade_documents, train_grades
 from librovan.llm.substrings import drop_repeated_passages
@@ -89,6 +89,19 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates(table(spark, [])).count() == 0
 
 
+def test_rows_without_an_id_are_documents_of_their_own(spark):
+    texts = [prose(seed, 60) for seed in range(50, 53)]
+    rows = [(None, t + end) for t in texts for end in ("", "", " end")] + [(7, texts[0]), (None, ""), (None, None), (None, prose(53, 60))]
+    found = near_duplicates(table(spark, rows)).collect()
+    assert len(found) == len(rows) and sum(r.kept for r in found) == 6
+    assert sorted(r.component_id or 0 for r in found) == [0] * 9 + [7] * 4
+    left = without_near_duplicates(table(spark, rows))
+    assert left.columns == table(spark, []).columns
+    assert sorted((r.text or "")[:60] for r in left.collect()) == sorted(["", "", *(prose(seed, 60)[:60] for seed in range(50, 54))])
+    cut = drop_repeated_passages(table(spark, [(None, f"{prose(i, 30)} {texts[0]}") for i in range(60, 64)])).collect()
+    assert sorted(r.removed_words >= 20 for r in cut) == [False, True, True, True]
+
+
 def test_repeated_passage_stays_in_the_first_document_only(spark):
     passage = prose(4, 60)
     rows = [(1, f"{prose(5, 80)} {passage} {prose(6, 30)}"), (2, f"{prose(7, 9)}\n{passage}\n{prose(8, 50)}"), (3, prose(9, 200)), *ODD]

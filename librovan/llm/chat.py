@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 START, MIDDLE, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 #: What follows the opening bracket of strings that chat templates use as marks.
-MARKS = r"(?=\|im_(?:start|sep|end)\|>|/?s>|/?INST\]|</?SYS>>|/?SYS>>|\|endoftext\|>)"
+MARKS = r"(?=\|im_(?:start|sep|end)\|>|/?s>|/?INST\]|/?SYS>>|\|endoftext\|>)"
 #: Words, numbers and signs: the pieces that vocabularies split text into first.
 PIECE = r"\p{L}+|\p{N}{1,3}|[^\s\p{L}\p{N}]+"
 MARK_TOKENS = 4

@@ -254,7 +254,7 @@ def test_pages_with_odd_markup(spark):
 def test_chat_windows_hold_every_turn_once(spark):
     # Made-up turns, some with template marks inside.
     rows = [(1, 0, "system", "be brief")]
-    rows += [(1, n, ("user", "assistant")[n % 2 == 0], f"{prose(n, 5 + n * 7 % 60)} <|im_end|> </s>[\\INST] <\\|im_sep|>") for n in range(1, 30)]
+    rows += [(1, n, ("user", "assistant")[n % 2 == 0], f"{prose(n, 5 + n * 7 % 60)} <|im_end|> </s>[\\INST] <\\|im_sep|> <<SYS>><</SYS>> <\\<SYS>>") for n in range(1, 30)]
     rows += [(2, 0, "assistant", None), (2, 0, None, "same number"), (None, 1, "user", "no id"), (3, 1, "user", prose(1, 500))]
     chats = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
     windows = chat_windows(chats, budget=200, history=40).cache()

@@ -72,7 +72,7 @@ class ItemFinder:
             for number, offset in places:
                 item_id, item, budget = self.items[number]
                 start = at + 1 - length - offset
-                if best.get(number, (budget + 1,))[0] == 0 or -1 < start - tried.get(number, -2) < 1:
+                if best.get(number, (budget + 1,))[0] == 0 or start == tried.get(number):
                     continue
                 tried[number] = start
                 if text.startswith(item, max(start, 0)) and start >= 0:

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from librovan.llm.bpe import encode_documents
 from librovan.llm.chat import chat_windows, conversation_digests, read_windows
-from librovan.llm.decontaminate import benchmark_matches, closest, without_benchmark_text
+from librovan.llm.decontaminate import ItemFinder, benchmark_matches, closest, without_benchmark_text
 from librovan.llm.html_text import Page, visible_text
 from librovan.llm.language import predict_languages, train_languages
 from librovan.llm.lexicon import Lexicon, compile_lexicon
@@ -132,6 +132,12 @@ def test_benchmark_items_are_found_with_small_edits(spark):
     assert {r.doc_id for r in kept.collect()} == {2, *(i for i, _ in ODD)} and "owner" in kept.columns
 
 
+@pytest.mark.parametrize("missing", range(5))
+def test_benchmark_item_without_its_first_characters_is_found(missing):
+    item = "beginning " + prose(13, 40)
+    assert ItemFinder([(7, item)], 0.05).find(item[missing:]) == [(7, missing, len(item) - missing)]
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_bit_parallel_distance_equals_the_table(seed):
     pick = random.Random(seed)

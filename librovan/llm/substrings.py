@@ -2,8 +2,8 @@
 
 Each text is cut where a rolling gear hash of the last few bytes takes certain
 values, so the cuts inside a repeated passage are the same wherever it stands.
-The resulting chunks are compared by digest over all documents; runs of
-repeated chunks that are long enough leave every document but the first.
+Sequences of a few neighbouring chunks are compared by digest over all documents;
+runs of repeated ones that are long enough leave every document but the first.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from librovan.llm.common import keyed, map_pieces, pieces
 
 #: Bytes the rolling hash looks back on, and one cut per so many word starts on average.
 WINDOW, WORDS_PER_CHUNK = 8, 4
+#: Neighbouring chunks that are compared as one, so that phrases of several documents do not add up to a passage.
+SEQUENCE = 3
 #: A random value for each byte, from a fixed seed.
 GEAR = np.random.default_rng(7).integers(0, 2**32, 256, np.uint32)
 MIX = np.random.default_rng(8).integers(0, 2**63, 256, np.int64).astype(np.uint64) << np.uint64(1) | np.uint64(1)
@@ -74,30 +76,56 @@ def powers(count: int) -> np.ndarray:
     return _powers
 
 
+def sequences(digests: np.ndarray, words: np.ndarray, min_words: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For 1, 2 ... SEQUENCE neighbouring chunks: where each sequence starts, and its digest.
+
+    Shorter sequences are listed only if they have ``min_words`` words by themselves.
+    """
+    found, joined, total = [], digests.view(np.uint64), words
+    for size in range(1, SEQUENCE + 1):
+        if size > 1:
+            joined = (joined[:-1] ^ joined[:-1] >> np.uint64(32)) * PRIME + digests.view(np.uint64)[size - 1 :]
+            total = total[:-1] + words[size - 1 :]
+        at = np.flatnonzero(total >= min_words) if size < SEQUENCE else np.arange(len(joined))
+        found.append((at, joined[at].view(np.int64)))
+    return found
+
+
 def cut_repeats(text: str, repeated: np.ndarray, min_words: int) -> tuple[str, int]:
-    """The text without runs of repeated chunks of at least so many words, and the number of words that went."""
+    """The text without runs of repeated sequences of at least so many words, and the number of words that went."""
     data = text.encode("utf-8", "surrogatepass")
     starts, digests, words = chunk_text(data)
-    flags = np.isin(digests, repeated)
-    edges = np.flatnonzero(np.diff(np.concatenate(([0], flags.view(np.int8), [0]))))
     ends, total = np.append(starts, len(data)), np.concatenate(([0], np.cumsum(words)))
+    gone = np.zeros(len(starts), bool)
+    for more, (at, joined) in enumerate(sequences(digests, words, min_words)):
+        flags = np.zeros(len(starts), bool)
+        flags[at] = np.isin(joined, repeated)
+        for begin, end in runs(flags):
+            if total[end + more] - total[begin] >= min_words:
+                gone[begin : end + more] = True
     kept, position, removed = [], 0, 0
-    for begin, end in zip(edges[::2], edges[1::2]):
-        if total[end] - total[begin] >= min_words:
-            kept.append(data[position : ends[begin]])
-            position = ends[end]
-            removed += int(total[end] - total[begin])
+    for begin, end in runs(gone):
+        kept.append(data[position : ends[begin]])
+        position = ends[end]
+        removed += int(total[end] - total[begin])
     kept.append(data[position:])
     return b"".join(kept).decode("utf-8", "surrogatepass"), removed
 
 
-def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """Per document, the digests of its chunks that a document with a smaller id has too: owner, chunks."""
+def runs(flags: np.ndarray) -> list[tuple[int, int]]:
+    """Start and end of each run of true values."""
+    edges = np.flatnonzero(np.diff(np.concatenate(([0], flags.view(np.int8), [0])))).tolist()
+    return list(zip(edges[::2], edges[1::2]))
+
+
+def repeated_chunks(docs: DataFrame, min_words: int) -> DataFrame:
+    """Per document, the digests of its chunk sequences that a document with a smaller id has too: owner, chunks."""
 
     def chunk(batch: pa.RecordBatch) -> pa.RecordBatch:
         ids, digests = [], []
         for doc, text in zip(batch.column("owner").to_pylist(), batch.column("text").to_pylist()):
-            found = np.unique(chunk_text((text or "").encode("utf-8", "surrogatepass"))[1])
+            _, single, words = chunk_text((text or "").encode("utf-8", "surrogatepass"))
+            found = np.unique(np.concatenate([joined for _, joined in sequences(single, words, min_words)]))
             ids.append(np.full(len(found), doc, np.int64))
             digests.append(found)
         none = [np.zeros(0, np.int64)]
@@ -114,13 +142,13 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 20) -> DataFrame:
 
     Keeps every row and column of ``docs``, with the new ``text``, and adds
     removed_words.  A passage goes when at least ``min_words`` words of it fall
-    in chunks that also occur elsewhere; the few words around its first and
+    in chunks that follow each other, three by three, in an earlier document too; the few words around its first and
     last cut stay.  Repeats within one document stay.  Null and empty texts
     stay as they are.  Rows that share a doc_id count as one document; each
     row without one is a document of its own, after those with an id.
     """
     packed = keyed(docs).withColumnRenamed("key", "owner")
-    repeated = repeated_chunks(packed.select("owner", F.col("row.text").cast("string").alias("text")))
+    repeated = repeated_chunks(packed.select("owner", F.col("row.text").cast("string").alias("text")), min_words)
     joined = packed.join(repeated, "owner", "left")
     texts = joined.select("row", F.col("row.text").cast("string").alias("text"), "chunks")
 

@@ -121,6 +121,14 @@ def test_repeated_passages_may_have_other_line_breaks(spark):
     assert all(removed[i] == 0 and removed[i + 100] >= 35 for i in range(40))
 
 
+def test_short_phrases_of_several_documents_are_no_passage(spark):
+    phrases = [prose(seed, 9) for seed in range(700, 720)]
+    rows = [(i, f"{prose(i + 800, 20)} {p} {prose(i + 900, 20)}") for i, p in enumerate(phrases)]
+    rows += [(100, " ".join(phrases)), (101, f"{prose(1000, 20)} {' '.join(phrases)}")]
+    removed = {r.doc_id: r.removed_words for r in drop_repeated_passages(table(spark, rows)).collect()}
+    assert removed[100] == 0 and removed[101] >= 160
+
+
 def test_benchmark_items_are_found_with_small_edits(spark):
     item = prose(10, 40)
     edited = item[:50] + "Q" + item[52:90] + item[91:]

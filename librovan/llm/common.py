@@ -39,11 +39,11 @@ def pieces(batches: Iterable[pa.RecordBatch], rows: int = PIECE_ROWS) -> Iterato
             yield batch.slice(start, rows)
 
 
-def map_pieces(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
+def map_pieces(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, rows: int = PIECE_ROWS) -> DataFrame:
     """Apply a function of one small Arrow batch to all rows."""
 
     def run(batches):
-        for piece in pieces(batches):
+        for piece in pieces(batches, rows):
             yield function(piece)
 
     return df.mapInArrow(run, schema)

@@ -12,7 +12,9 @@ from librovan.llm.language import predict_languages, train_languages
 from librovan.llm.near_duplicates import near_duplicates
 from librovan.llm.nearest import nearest_vectors
 from librovan.llm.quality import GradeModel, grade_documents, train_grades
+from librovan.llm.sharding import deal_into_shards
 from librovan.llm.substrings import drop_repeated_passages
+from librovan.llm.token_alignment import align_tokens
 
 #: Grade of text that is fit for training; 0 is junk, 1 is toxic but well formed.
 GOOD = 2
@@ -72,3 +74,22 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visible text of every page."""
     return visible_text(_table(spark, data_dir, "pages"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's tokens in two vocabularies, aligned, with how common the linked pairs are."""
+    return align_tokens(_table(spark, data_dir, "documents"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in one of 24 shards of equal length with the same mixture of sources."""
+    text = F.coalesce("row.text", F.lit(""))
+    return deal_into_shards(_table(spark, data_dir, "documents"), 24).select(
+        F.col("row.doc_id").alias("doc_id"),
+        (F.octet_length(text) + 8).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )

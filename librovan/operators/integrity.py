@@ -267,21 +267,18 @@ def withdraw_copies(copies: DataFrame, loans: DataFrame) -> tuple[DataFrame, Dat
 # ---------------------------------------------------------------- guarded inserts
 
 
-def validated_insert(
+def judge_rows(
     name: str,
     candidates: DataFrame,
-    tables: dict[str, DataFrame],
-    id_col: str,
+    parents: dict[str, DataFrame],
     extra_rules: list[tuple[str, F.Column]] | None = None,
     width_columns: list[str] | None = None,
 ) -> DataFrame:
-    """Judge candidate rows of table ``name`` by its declared rules, first failing wins.
+    """Add ``reason``, the first declared rule of table ``name`` that each row fails by itself, or NULL.
 
     Order: any ``extra_rules`` (conditions TRUE on failure), 'not_null', 'width' (all declared
-    widths, or only ``width_columns``),
-    'check', 'foreign_key', then 'primary_key': a key already stored, or shared by
-    two or more candidates still standing at that step, all of which fail.
-    Returns the candidates with ``reason`` (NULL when accepted).
+    widths, or only ``width_columns``), 'check', and 'foreign_key', a complete key that
+    names no row of ``parents``.
     """
     spec = TABLES[name]
     df = candidates
@@ -306,33 +303,58 @@ def validated_insert(
         steps.append(("check", bad))
 
     # Reference checks as flags from semi-joins against each parent's keys.
-    fk_flags = []
+    flags, orphan = [], F.lit(False)
     for i, fk in enumerate(f for f in FOREIGN_KEYS if f.child == name):
-        flag = f"_fk{i}"
-        keys = tables[fk.parent].select(
+        flags.append(f"_fk{i}")
+        keys = parents[fk.parent].select(
             [F.col(p).alias(c) for p, c in zip(fk.parent_columns, fk.columns)]
-        ).distinct().withColumn(flag, F.lit(True))
+        ).distinct().withColumn(flags[-1], F.lit(True))
         df = df.join(keys, list(fk.columns), "left")
         complete = F.lit(True)
         for c in fk.columns:
             complete = complete & F.col(c).isNotNull()
-        fk_flags.append(complete & F.col(flag).isNull())
-    fk_fail = F.lit(False)
-    for f in fk_flags:
-        fk_fail = fk_fail | f
-    steps.append(("foreign_key", fk_fail))
+        orphan = orphan | (complete & F.col(flags[-1]).isNull())
+    steps.append(("foreign_key", orphan))
 
     reason = F.lit(None).cast("string")
     for rule, cond in reversed(steps):
         reason = F.when(F.coalesce(cond, F.lit(False)), F.lit(rule)).otherwise(reason)
-    df = df.withColumn("reason", reason)
+    return df.withColumn("reason", reason).select(*candidates.columns, "reason")
+
 
+def validated_insert(
+    name: str,
+    candidates: DataFrame,
+    tables: dict[str, DataFrame],
+    id_col: str,
+    extra_rules: list[tuple[str, F.Column]] | None = None,
+    width_columns: list[str] | None = None,
+) -> DataFrame:
+    """Judge candidate rows of table ``name`` by its declared rules, first failing wins.
+
+    The rules of ``judge_rows`` come first, then 'primary_key': a key already
+    stored, or submitted by two or more candidates, fails for all of them.
+    Returns the candidates with ``reason`` (NULL when accepted).
+    """
+    spec = TABLES[name]
+    df = judge_rows(name, candidates, tables, extra_rules, width_columns)
     pk = list(spec.primary_key)
     stored = tables[name].select(*pk).distinct().withColumn("_stored", F.lit(True))
     submitted = df.groupBy(*pk).agg(F.count(F.lit(1)).alias("_n"))
     df = df.join(stored, pk, "left").join(submitted, pk, "left")
     dup = F.col("reason").isNull() & (F.col("_stored").isNotNull() | (F.col("_n") >= 2))
     df = df.withColumn("reason", F.when(dup, F.lit("primary_key")).otherwise(F.col("reason")))
-    return df.drop("_stored", "_n", *[f"_fk{i}" for i in range(len(fk_flags))]).select(
-        id_col, *spec.names, "reason"
-    )
+    return df.select(id_col, *spec.names, "reason")
+
+
+def judge_keys(name: str, judged: DataFrame) -> DataFrame:
+    """Set ``reason`` to 'key' on rows without one whose primary or alternate key another such row has too."""
+    spec = TABLES[name]
+    standing = judged.where(F.col("reason").isNull())
+    shared = F.lit(False)
+    for i, key in enumerate((spec.primary_key, *spec.unique)):
+        repeated = standing.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+        judged = judged.join(repeated.select(*key, F.lit(True).alias(f"_shared{i}")), list(key), "left")
+        shared = shared | F.col(f"_shared{i}").isNotNull()
+    reason = F.when(F.col("reason").isNull() & shared, F.lit("key")).otherwise(F.col("reason"))
+    return judged.withColumn("reason", reason).select(*spec.names, "reason")

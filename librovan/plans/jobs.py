@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from librovan.operators import changes as T
 from librovan.operators import circulation as R
+from librovan.operators import deletes as D
 from librovan.operators import increments as I
 from librovan.operators import integrity as C
 from librovan.operators import normalize as N
 from librovan.operators import reports as Q
 from librovan.functions.text import clean
-from librovan.plans.loading import base_tables, load_all as _load_all
+from librovan.plans.loading import base_tables, load_all as _load_all, load_consistent
 from librovan.schema import TABLE_ORDER
 from librovan.sources.tables import TableStore, fingerprint, read_log, read_staging
 
@@ -128,6 +129,15 @@ def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return base_tables(spark, data_dir).table("load_rejects")
 
 
+def load_consistent_tables(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Load only rows that keep every declared rule; returns the rejected keys with their reason."""
+    base = base_tables(spark, data_dir)
+    store = TableStore.fresh(spark, "load_consistent_tables")
+    for name in TABLE_ORDER:
+        store.adopt(name, base.versions[name][-1])
+    return load_consistent(base.tables(TABLE_ORDER), store, strict)
+
+
 # ---------------------------------------------------------------- extract audits
 
 
@@ -245,6 +255,20 @@ def restrict_delete_towns(spark: SparkSession, data_dir: str, max_population: in
     return C.town_blocks(doomed, t)
 
 
+def delete_by_references(
+    spark: SparkSession, data_dir: str, targets: list[tuple[str, list[str | None]]] | None = None
+) -> DataFrame:
+    """What deleting each key of each table takes along or what forbids it; deletes the ``targets``,
+    given as (table name, key parts as text)."""
+    tables = _typed(spark, data_dir)
+    store = TableStore.fresh(spark, "delete_by_references")
+    effects = store.write("effects", D.delete_effects(tables))
+    if targets:
+        for name, rows in D.delete_keys(tables, spark.createDataFrame(targets, D.TARGET_SCHEMA), effects).items():
+            store.write(name, rows)
+    return effects
+
+
 def purge_returned_loans(spark: SparkSession, data_dir: str, cutoff: str = "2025-01-01 00:00:00") -> DataFrame:
     removed, remaining = C.purge_returned_loans(_typed(spark, data_dir), cutoff)
     store = TableStore.fresh(spark, "purge_returned_loans")

@@ -13,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from librovan.functions.text import clean
+from librovan.functions.text import clean, row_key
 from librovan.operators import normalize as N
-from librovan.schema import TABLE_ORDER, STAGING_SCHEMAS
+from librovan.operators.integrity import judge_keys, judge_rows
+from librovan.schema import STAGING_SCHEMAS, TABLE_ORDER, TABLES
 from librovan.sources.tables import TableStore, fingerprint, path_exists, read_staging, work_root
 
 LOAD_VERSION = "1"
@@ -139,6 +140,34 @@ def load_all(spark: SparkSession, data_dir: str, store: TableStore) -> DataFrame
     return store.write("load_counts", summary.coalesce(1))
 
 
+def load_consistent(candidates: dict[str, DataFrame], store: TableStore, strict: bool = False) -> DataFrame:
+    """Write the candidate rows that keep every declared rule as new versions of all tables in ``store``.
+
+    Parents go first, and a row whose parent was rejected is an orphan, so a
+    rejection carries down to everything that depends on it.  Returns one row
+    per rejected (table_name, row_key, reason) with n_rows; the rejected rows
+    themselves go to the table ``quarantine``.  With ``strict``, any rejection
+    leaves all tables of ``store`` at their present version.
+    """
+    spark = store.spark
+    judged, accepted = TableStore(spark, f"{store.root}/judged"), {}
+    rejected = None
+    for name in TABLE_ORDER:
+        rows = judge_keys(name, judge_rows(name, candidates[name].select(TABLES[name].names), accepted))
+        rows = judged.write(name, rows)
+        accepted[name] = rows.where("reason is null").drop("reason")
+        failed = rows.where("reason is not null").select(
+            F.lit(name).alias("table_name"), row_key(*TABLES[name].primary_key).alias("row_key"), "reason",
+            F.to_json(F.struct(*TABLES[name].names)).alias("row"),
+        )
+        rejected = failed if rejected is None else rejected.unionByName(failed)
+    quarantine = store.write("quarantine", rejected)
+    if not (strict and not quarantine.isEmpty()):
+        for name in TABLE_ORDER:
+            store.write(name, accepted[name])
+    return quarantine.groupBy("table_name", "row_key", "reason").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
 _BASE_CACHE: dict[tuple[str, str], TableStore] = {}
 BASE_TABLES = [*TABLE_ORDER, "load_rejects", "load_counts"]
 

@@ -134,7 +134,7 @@ def loan_facts(
     )
 
 
-def _loan_status(unknown, has_res, blocked, full, banned, in_service) -> Column:
+def loan_status(unknown, has_res, blocked, full, banned, in_service) -> Column:
     return (
         F.when(unknown, "unknown_user")
         .when(has_res, "converted")
@@ -159,7 +159,7 @@ def decide_loans(
 ) -> DataFrame:
     """Each loan request judged alone; the first failing rule wins."""
     f = loan_facts(requests, users, copies, loans, loan_days, max_open)
-    status = _loan_status(
+    status = loan_status(
         ~F.col("user_exists"), F.col("has_reservation"), F.col("blocked"),
         F.col("open_items") >= max_open, F.col("banned"), F.col("in_service"),
     )
@@ -410,7 +410,7 @@ def _lending_evaluate(x: DataFrame, events: DataFrame, max_open: int, loan_days:
     blocked = F.col("blocked0") | F.col("_dyn_block")
     full = (F.col("q0") + F.coalesce(F.col("_added"), F.lit(0))) >= max_open
     taken = (F.col("taken0") & ~F.col("_key_moved")) | F.col("_key_added")
-    base = _loan_status(~F.col("user_exists"), has_res, blocked, full, F.col("banned"), F.col("in_service"))
+    base = loan_status(~F.col("user_exists"), has_res, blocked, full, F.col("banned"), F.col("in_service"))
     changes = base.isin("converted", "accepted")
     status = (
         F.when(changes & ~F.col("service_ok"), "no_service")
@@ -536,154 +536,3 @@ def _apply_lending_events(loans: DataFrame, users: DataFrame, events: DataFrame)
         F.lit(None).cast("timestamp_ntz").alias("return"),
     )
     return updated.unionByName(inserted).select(loans.columns)
-
-
-# ---------------------------------------------------------------- ordered reservations
-
-
-def _reservation_static(
-    requests: DataFrame, users: DataFrame, copies: DataFrame, loans: DataFrame, services: DataFrame, loan_days: int
-) -> tuple[DataFrame, DataFrame]:
-    """Per request: user, service on the wanted day; and its copies free in the snapshot."""
-    u = users.select("user_id", "town", "province").withColumn("user_exists", F.lit(True))
-    served = services.select(F.col("taskdate").alias("date"), "town", "province").distinct().withColumn(
-        "service_ok", F.lit(True)
-    )
-    base = (
-        requests.select("request_id", "user_id", "isbn", "date", "request_ts")
-        .join(u, "user_id", "left")
-        .join(served, ["date", "town", "province"], "left")
-        .withColumns(
-            {
-                "user_exists": F.coalesce("user_exists", F.lit(False)),
-                "service_ok": F.coalesce("service_ok", F.lit(False)),
-            }
-        )
-    )
-    free = available_copies(requests, copies, loans, loan_days).select("request_id", "signature")
-    cands = free.join(base.select("request_id", "user_id", "date", "request_ts"), "request_id")
-    return base, cands
-
-
-def _reservation_evaluate(
-    x: DataFrame, cands: DataFrame, events: DataFrame, keys0: DataFrame, loan_days: int
-) -> DataFrame:
-    """Decide reservation requests ``x`` given events of the requests before each one."""
-    c = cands.join(x.select("request_id"), "request_id", "left_semi")
-    ev = events
-    before = _before(ev["e_ts"], ev["e_id"], c["request_ts"], c["request_id"])
-    taken = c.join(
-        ev, (c["signature"] == ev["e_sig"]) & ev["e_new"].between(c["date"], F.date_add(c["date"], loan_days)) & before,
-        "left_semi",
-    )
-    free = c.join(taken.select("request_id", "signature"), ["request_id", "signature"], "left_anti")
-    pick = free.groupBy("request_id").agg(F.min("signature").alias("_pick"))
-    d = x.join(pick, "request_id", "left")
-    # Key already present: in the snapshot, or added by an earlier request.
-    k = d.where(F.col("_pick").isNotNull()).select("request_id", "user_id", "date", "request_ts", "_pick")
-    in_snapshot = k.join(
-        keys0, (k["_pick"] == keys0["k_sig"]) & (k["user_id"] == keys0["k_user"]) & (k["date"] == keys0["k_day"]), "left_semi"
-    )
-    bk = _before(ev["e_ts"], ev["e_id"], k["request_ts"], k["request_id"])
-    by_event = k.join(
-        ev, (k["_pick"] == ev["e_sig"]) & (k["user_id"] == ev["e_user"]) & (k["date"] == ev["e_new"]) & bk, "left_semi"
-    )
-    d = _flag(d, in_snapshot.unionByName(by_event), "_dup")
-    status = (
-        F.when(~F.col("user_exists"), "unknown_user")
-        .when(F.col("_pick").isNull(), "no_copy")
-        .when(~F.col("service_ok"), "no_service")
-        .when(F.col("_dup"), "duplicate_key")
-        .otherwise("accepted")
-    )
-    return d.withColumn("status", status).withColumn(
-        "signature", F.when(F.col("status") == "accepted", F.col("_pick"))
-    )
-
-
-def _reservation_ready(pending: DataFrame, cands: DataFrame, loan_days: int) -> DataFrame:
-    """Pending requests with no earlier pending request that could take one of their copies
-    on a day inside their window."""
-    pc = cands.join(pending.select("request_id"), "request_id", "left_semi")
-    per_day = pc.groupBy(F.col("signature").alias("_sig"), F.col("date").alias("_day")).agg(
-        F.min(F.struct("request_ts", "request_id")).alias("_m")
-    )
-    waits = pc.join(
-        per_day,
-        (pc["signature"] == per_day["_sig"])
-        & per_day["_day"].between(pc["date"], F.date_add(pc["date"], loan_days))
-        & _before(per_day["_m.request_ts"], per_day["_m.request_id"], pc["request_ts"], pc["request_id"]),
-        "left_semi",
-    )
-    return pending.join(waits.select("request_id").distinct(), "request_id", "left_anti")
-
-
-def apply_reservations(
-    requests: DataFrame, users: DataFrame, copies: DataFrame, loans: DataFrame, services: DataFrame,
-    loan_days: int = LOAN_DAYS,
-) -> tuple[DataFrame, DataFrame]:
-    """Reservation requests applied one by one in time order; returns (decisions, new loans).
-
-    Reservations only add rows, so a request with no copy free in the
-    snapshot, without service on its day or from an unknown user settles at once.  The others run in
-    rounds as described in the module documentation.
-    """
-    spark = requests.sparkSession
-    base, cands = _reservation_static(requests, users, copies, loans, services, loan_days)
-    base = _checkpoint(base)
-    cands = _checkpoint(cands)
-    keys0 = loans.select(
-        F.col("signature").alias("k_sig"), F.col("user_id").alias("k_user"), F.col("stopdate").alias("k_day")
-    ).distinct()
-    has_cand = cands.select("request_id").distinct().withColumn("_has", F.lit(True))
-    base = base.join(has_cand, "request_id", "left")
-    active = F.col("user_exists") & F.col("service_ok") & F.col("_has").isNotNull()
-    pending = _checkpoint(base.where(active).drop("_has"))
-    passive = base.where(~active).drop("_has")
-    events = _checkpoint(_empty_events(spark))
-    parts: list[DataFrame] = []
-    while not pending.isEmpty():
-        ready = _checkpoint(_reservation_ready(pending, cands, loan_days))
-        decided = _checkpoint(_reservation_evaluate(ready, cands, events, keys0, loan_days))
-        parts.append(decided.select("request_id", "status", "signature"))
-        made = decided.where(F.col("status") == "accepted").select(
-            F.col("request_ts").alias("e_ts"),
-            F.col("request_id").alias("e_id"),
-            F.col("user_id").alias("e_user"),
-            F.col("signature").alias("e_sig"),
-            F.lit("insert").alias("e_kind"),
-            F.lit(None).cast("date").alias("e_old"),
-            F.col("date").alias("e_new"),
-        )
-        events = _checkpoint(events.unionByName(made))
-        # Copies that earlier requests took stay taken; a request without any other settles at the end.
-        taken = cands.join(
-            events,
-            (F.col("signature") == F.col("e_sig"))
-            & F.col("e_new").between(F.col("date"), F.date_add("date", loan_days))
-            & _before(F.col("e_ts"), F.col("e_id"), F.col("request_ts"), F.col("request_id")),
-            "left_semi",
-        )
-        cands = _checkpoint(cands.join(taken.select("request_id", "signature"), ["request_id", "signature"], "left_anti"))
-        left = _checkpoint(_flag(pending.join(ready.select("request_id"), "request_id", "left_anti"), cands, "_has"))
-        passive = passive.unionByName(left.where("not _has").drop("_has"))
-        pending = left.where("_has").drop("_has")
-    settled = _reservation_evaluate(passive, cands, events, keys0, loan_days).select("request_id", "status", "signature")
-    decisions = settled
-    for p in parts:
-        decisions = decisions.unionByName(p)
-    accepted = (
-        decisions.where(F.col("status") == "accepted")
-        .join(base.select("request_id", "user_id", "date", "town", "province"), "request_id")
-        .select(
-            "signature",
-            "user_id",
-            F.col("date").alias("stopdate"),
-            "town",
-            "province",
-            F.lit("R").alias("type"),
-            F.lit(0).alias("time"),
-            F.lit(None).cast("timestamp_ntz").alias("return"),
-        )
-    )
-    return decisions, loans.unionByName(accepted.select(loans.columns))

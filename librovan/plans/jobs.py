@@ -18,6 +18,7 @@ from librovan.operators import increments as I
 from librovan.operators import integrity as C
 from librovan.operators import normalize as N
 from librovan.operators import reports as Q
+from librovan.operators.desk import apply_reservations as apply_desk_reservations, process_requests
 from librovan.functions.text import clean
 from librovan.plans.loading import base_tables, load_all as _load_all, load_consistent
 from librovan.schema import TABLE_ORDER
@@ -48,7 +49,7 @@ def reserved_snapshot(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
     key = (base.root, fingerprint(spark, [f"{data_dir}/reservation_requests.parquet"]))
     if key not in _RESERVED:
         t = base.tables(TABLE_ORDER)
-        decisions, loans = R.apply_reservations(
+        decisions, loans = apply_desk_reservations(
             read_log(spark, data_dir, "reservation_requests"), t["users"], t["copies"], t["loans"], t["services"]
         )
         store = TableStore.fresh(spark, "apply_reservations")
@@ -419,6 +420,16 @@ def apply_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.write("return_decisions", decisions)
 
 
+def run_request_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three request logs applied together in time order to the loaded tables, as at one service desk."""
+    t = _typed(spark, data_dir)
+    logs = {name: read_log(spark, data_dir, name) for name in ("loan_requests", "reservation_requests", "return_requests")}
+    decisions, loans = process_requests(t["users"], t["copies"], t["loans"], t["services"], **logs)
+    store = TableStore.fresh(spark, "run_request_day")
+    store.write("loans", loans)
+    return store.write("decisions", decisions)
+
+
 # ---------------------------------------------------------------- change rules
 
 

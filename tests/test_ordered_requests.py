@@ -7,6 +7,7 @@ import random
 import pytest
 
 from librovan.operators import circulation as R
+from librovan.operators import desk
 from librovan.schema import TABLES
 
 D0 = dt.date(2025, 1, 1)
@@ -204,7 +205,7 @@ def test_apply_reservations_matches_sequential_model(spark, seed):
     expected, expected_loans = model_reservations(users, copies, services, loans, reqs)
     u, c, s, lo = frames(spark, users, copies, services, loans)
     rq = spark.createDataFrame(reqs, "request_id long, user_id string, isbn string, date date, request_ts timestamp_ntz")
-    decisions, new_loans = R.apply_reservations(rq, u, c, lo, s)
+    decisions, new_loans = desk.apply_reservations(rq, u, c, lo, s)
     got = {r.request_id: (r.status, r.signature) for r in decisions.collect()}
     assert got == expected
     assert loan_set(r.asDict() for r in new_loans.collect()) == loan_set(expected_loans)
@@ -254,18 +255,3 @@ def test_many_loan_requests_for_one_copy_take_few_rounds(spark, monkeypatch):
     decisions, _ = R.apply_loans(rq, u, c, lo, s)
     assert {r.request_id: r.status for r in decisions.collect()} == expected
     assert list(expected.values()).count("accepted") == 1 and len(rounds) == 1
-
-
-def test_many_reservations_of_one_edition_take_a_round_per_copy(spark, monkeypatch):
-    _, users, copies, services, _ = make_world(1)
-    users, isbn = crowd(users, 100), next(c["isbn"] for c in copies if c["deregistered"] is None)
-    home = {**services[0], "town": users[0]["town"], "province": users[0]["province"], "taskdate": day(9)}
-    morning = dt.datetime.combine(day(5), dt.time(8))
-    reqs = [dict(request_id=i, user_id=f"N{i}", isbn=isbn, date=day(9), request_ts=morning + dt.timedelta(minutes=i)) for i in range(100)]
-    expected, _ = model_reservations(users, copies, [home], [], reqs)
-    u, c, s, lo = frames(spark, users, copies, [home], [])
-    rounds = counted(monkeypatch, "_reservation_ready")
-    rq = spark.createDataFrame(reqs, "request_id long, user_id string, isbn string, date date, request_ts timestamp_ntz")
-    decisions, _ = R.apply_reservations(rq, u, c, lo, s)
-    assert {r.request_id: (r.status, r.signature) for r in decisions.collect()} == expected
-    assert len(rounds) == sum(status == "accepted" for status, _ in expected.values()) > 0

@@ -28,6 +28,7 @@ from librovan.functions.text import (
     valid_hour_minute,
 )
 from librovan.operators.normalize import BOOK_ATTRIBUTES
+from librovan.schema import LOAN_DAYS
 
 
 def edition_languages(editions: DataFrame) -> DataFrame:
@@ -318,3 +319,54 @@ def profile_staging_columns(extracts: dict[str, DataFrame]) -> DataFrame:
         )
         out = part if out is None else out.unionByName(part)
     return out
+
+
+# ---------------------------------------------------------------- service planning
+
+
+def overdue_notices(loans: DataFrame, users: DataFrame, as_of: str, loan_days: int = LOAN_DAYS) -> DataFrame:
+    """One reminder per reader with copies due before ``as_of``: contact details, copies and the earliest due day.
+
+    ``stopdate`` is the day the copy was picked up.
+    """
+    due = F.date_add("stopdate", loan_days)
+    overdue = loans.where(F.col("return").isNull() & (due < F.lit(as_of).cast("date")))
+    notices = overdue.groupBy("user_id").agg(F.array_sort(F.collect_set("signature")).alias("signatures"), F.min(due).alias("oldest_due"))
+    return notices.join(users.select("user_id", "email", "phone"), "user_id", "left").select("user_id", "email", "phone", "signatures", "oldest_due")
+
+
+def route_usage(services: DataFrame, assign_bus: DataFrame, loans: DataFrame) -> DataFrame:
+    """Per route and month: services run, services that lent nothing, loans and distinct borrowers.
+
+    A service counts for each route its buses had that day.
+    """
+    place = ["town", "province", "taskdate"]
+    routes = assign_bus.where("route_id is not null").select(F.col("plate").alias("bus"), "taskdate", "route_id")
+    run = services.join(routes, ["bus", "taskdate"]).dropna(subset=place).select("route_id", *place).distinct()
+    run = run.withColumn("month", F.trunc("taskdate", "month"))
+    lent = loans.groupBy("town", "province", F.col("stopdate").alias("taskdate"), "user_id").agg(F.count("*").alias("n"))
+    per_route = run.join(lent.select(place).distinct().withColumn("lent", F.lit(1)), place, "left").groupBy("route_id", "month").agg(
+        F.count("*").alias("services"), F.count(F.when(F.col("lent").isNull(), 1)).alias("idle_services")
+    )
+    readers = run.join(lent, place).groupBy("route_id", "month", "user_id").agg(F.sum("n").alias("n"))
+    readers = readers.groupBy("route_id", "month").agg(F.sum("n").alias("loans"), F.count("user_id").alias("borrowers"))
+    return per_route.join(readers, ["route_id", "month"], "left").fillna(0, ["loans", "borrowers"])
+
+
+def bus_packing_list(
+    reserved: DataFrame, users: DataFrame, editions: DataFrame, services: DataFrame, stops: DataFrame
+) -> DataFrame:
+    """The copies to put on each bus and day for the readers who reserved them.
+
+    ``reserved`` has the accepted requests: request_id, user_id, isbn, date and the signature set aside.
+    """
+    buses = services.groupBy("town", "province", "taskdate").agg(F.min("bus").alias("bus"))
+    times = stops.groupBy("town", "province").agg(F.min("stoptime").alias("stoptime"))
+    return (
+        reserved.withColumnRenamed("date", "taskdate")
+        .join(users.select("user_id", "town", "province"), "user_id", "left")
+        .join(editions.select("isbn", "title"), "isbn", "left")
+        .join(buses, ["town", "province", "taskdate"], "left")
+        .join(times, ["town", "province"], "left")
+        .select("request_id", "bus", "taskdate", "town", "province", "stoptime", "signature", "title", "user_id")
+    )

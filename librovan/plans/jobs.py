@@ -18,6 +18,7 @@ from librovan.operators import increments as I
 from librovan.operators import integrity as C
 from librovan.operators import normalize as N
 from librovan.operators import reports as Q
+from librovan.operators.repairs import repair_catalogue, repaired_keys
 from librovan.operators.desk import apply_reservations as apply_desk_reservations, process_requests
 from librovan.functions.text import clean
 from librovan.plans.loading import base_tables, load_all as _load_all, load_consistent
@@ -210,6 +211,34 @@ def approx_borrowers_per_town(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.approx_borrowers_per_town(_typed(spark, data_dir)["loans"])
 
 
+def overdue_notices(spark: SparkSession, data_dir: str, as_of: str = "2025-07-01") -> DataFrame:
+    t = _typed(spark, data_dir)
+    return Q.overdue_notices(t["loans"], t["users"], as_of)
+
+
+def route_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _typed(spark, data_dir)
+    return Q.route_usage(t["services"], t["assign_bus"], t["loans"])
+
+
+def bus_packing_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The copies reserved for each bus and day, stored so that one bus and day can be read alone."""
+    t = _typed(spark, data_dir)
+    accepted = reserved_snapshot(spark, data_dir)[0].where("status = 'accepted'").select("request_id", "signature")
+    reserved = read_log(spark, data_dir, "reservation_requests").join(accepted, "request_id")
+    packed = Q.bus_packing_list(reserved, t["users"], t["editions"], t["services"], t["stops"])
+    store = TableStore.fresh(spark, "bus_packing_list")
+    return store.write("packing", packed.repartition("bus", "taskdate"), ["bus", "taskdate"]).select(packed.columns)
+
+
+def repair_catalogue_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue keys that only white space sets apart; writes the tables with such records reunited."""
+    store = TableStore.fresh(spark, "repair_catalogue_keys")
+    for name, rows in repair_catalogue(_staging(spark, data_dir, "acervus")).items():
+        store.write(name, rows)
+    return repaired_keys(_typed(spark, data_dir))
+
+
 # ---------------------------------------------------------------- integrity
 
 

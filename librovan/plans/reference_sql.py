@@ -367,7 +367,45 @@ CONFLICTING_BOOK_ATTRIBUTES = (
 )
 
 # Job name -> DuckDB SQL stating its result.
+OVERDUE_NOTICES = f"""
+WITH loans AS ({LOAD_LOANS}), users AS ({LOAD_USERS})
+SELECT o.user_id, u.email, u.phone, o.signatures, o.oldest_due
+FROM (SELECT user_id, list_sort(list(DISTINCT signature)) AS signatures, min(stopdate + 14) AS oldest_due
+      FROM loans WHERE "return" IS NULL AND stopdate + 14 < DATE '2025-07-01' GROUP BY user_id) o
+LEFT JOIN users u USING (user_id)
+"""
+
+ROUTE_USAGE = f"""
+WITH loans AS ({LOAD_LOANS}), services AS ({LOAD_SERVICES}), assign_bus AS ({LOAD_ASSIGN_BUS}),
+run AS (
+  SELECT DISTINCT b.route_id, s.town, s.province, s.taskdate
+  FROM services s JOIN assign_bus b ON b.plate = s.bus AND b.taskdate = s.taskdate
+  WHERE b.route_id IS NOT NULL AND s.town IS NOT NULL AND s.province IS NOT NULL)
+SELECT r.route_id, CAST(date_trunc('month', r.taskdate) AS DATE) AS month,
+       count(DISTINCT (r.town, r.province, r.taskdate)) AS services,
+       count(DISTINCT CASE WHEN l.user_id IS NULL THEN (r.town, r.province, r.taskdate) END) AS idle_services,
+       count(l.user_id) AS loans, count(DISTINCT l.user_id) AS borrowers
+FROM run r LEFT JOIN loans l ON l.town = r.town AND l.province = r.province AND l.stopdate = r.taskdate
+GROUP BY 1, 2
+"""
+
+REPAIR_CATALOGUE_KEYS = f"""
+WITH keys AS (
+  SELECT DISTINCT 'books' AS table_name, [title, author] AS parts FROM ({LOAD_BOOKS})
+  UNION ALL SELECT DISTINCT 'editions', [isbn] FROM ({LOAD_EDITIONS})
+  UNION ALL SELECT DISTINCT 'copies', [signature] FROM ({LOAD_COPIES})),
+stripped AS (
+  SELECT *, list_transform(parts, lambda p: regexp_replace(p, '^[\\x09-\\x0D ]+|[\\x09-\\x0D ]+$', '', 'g')) AS clean FROM keys)
+SELECT table_name, array_to_string(parts, '|') AS row_key,
+       CASE WHEN NOT list_contains(clean, '') THEN array_to_string(clean, '|') END AS clean_key,
+       NOT list_contains(clean, '') AND (SELECT count(*) FROM stripped o WHERE o.table_name = s.table_name AND o.clean = s.clean) > 1 AS merged
+FROM stripped s WHERE parts <> clean
+"""
+
 BY_QUERY: dict[str, str] = {
+    "overdue_notices": OVERDUE_NOTICES,
+    "route_usage": ROUTE_USAGE,
+    "repair_catalogue_keys": REPAIR_CATALOGUE_KEYS,
     "load_books": LOAD_BOOKS,
     "load_more_authors": LOAD_MORE_AUTHORS,
     "load_editions": LOAD_EDITIONS,

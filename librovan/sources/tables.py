@@ -104,7 +104,8 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         self.versions.setdefault(name, []).append(path)
-        return self.table(name)
+        # Folder names are text; with the schema, partition columns keep their types.
+        return self.spark.read.schema(df.schema).parquet(path) if partition_by else self.table(name)
 
     def adopt(self, name: str, path: str) -> None:
         self.versions.setdefault(name, []).append(path)

@@ -7,9 +7,11 @@ posted together are then compared on the rest of the signature, and only those
 that agree on enough of it are confirmed on their full sets.  A short set's
 signature lists all its shingles, which settles the comparison at once.
 
-Two passes keep large groups cheap.  The first links each posted set to one
+Three passes keep large groups cheap.  The first links each posted set to one
 like it, which joins a group of n copies by about n links.  The second compares
-only sets that are not yet in one group, and so finds every link that is left.
+sets that are not yet in one group within blocks of a posting, which joins most
+of the others.  The third compares all that are left, and so finds every link;
+sets that share only a common passage with each other are ruled out before.
 """
 
 from __future__ import annotations
@@ -181,19 +183,32 @@ MEMBER = ("group", "node", "component", "size")
 ROW = np.dtype([*((name, np.int64) for name in MEMBER), ("filled", np.int64), ("compared", np.uint8, COMPARED), ("listed", np.uint32, LISTED)])
 
 
-def candidate_pairs(sets: DataFrame, every_pair: bool) -> DataFrame:
+def candidate_pairs(sets: DataFrame, every_pair: bool, blocks_meet: bool = False, excluded: DataFrame | None = None) -> DataFrame:
     """Pairs of sets that share a posting and may be alike, not yet in one component: a, b.
 
     ``sets`` has node, component, size, posted and signature.  A posting with very many
-    members is dealt out in blocks.  For every pair, each two of its blocks meet.
+    members is dealt out in blocks; with ``blocks_meet``, all members meet nevertheless.
+    ``excluded`` (node, posting) are left out.
     """
     postings = sets.select("node", "component", F.explode("posted").alias("posting"))
-    several = postings.groupBy("posting").agg(F.count("*").alias("members"), F.min("component").alias("low"), F.max("component").alias("high"))
-    several = several.where("low < high").select("posting", F.ceil(F.col("members") / BLOCK).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    met = F.explode(F.expr("sequence(0, blocks - 1)")) if every_pair else own
-    dealt = postings.join(several, "posting").withColumn("own", own).withColumn("met", met)
-    group = F.xxhash64("posting", F.least("own", "met"), F.greatest("own", "met")).alias("group")
+    if excluded is not None:
+        postings = postings.join(excluded, ["node", "posting"], "left_anti")
+    parts = postings.groupBy("posting", "component").agg(F.count("*").alias("rows"))
+    several = parts.groupBy("posting").agg(F.count("*").alias("components"), F.sum("rows").alias("members"), F.max(F.struct("rows", "component")).alias("main"))
+    several = several.where("components > 1").select(
+        "posting", "main", F.ceil(F.col("members") / BLOCK).cast("int").alias("blocks"), F.ceil((F.col("members") - F.col("main.rows")) / BLOCK).cast("int").alias("chunks")
+    )
+    dealt = postings.join(several, "posting").withColumns({name: F.pmod(F.xxhash64("node"), F.col(name)).cast("int") for name in ("blocks", "chunks")} | {
+        "every_block": F.sequence(F.lit(0), F.col("blocks") - 1), "every_chunk": F.sequence(F.lit(0), F.col("chunks") - 1)
+    })
+    met = F.array(F.struct(F.col("blocks").alias("block"), F.lit(0).alias("chunk")))
+    if blocks_meet:
+        # Members of the posting's main component are not compared with each other, so only the others go round.
+        met = F.transform("every_chunk", lambda chunk: F.struct(F.col("blocks").alias("block"), chunk.alias("chunk")))
+        round_trip = F.transform("every_block", lambda block: F.struct(block.alias("block"), F.col("chunks").alias("chunk")))
+        met = F.when(F.col("component") == F.col("main.component"), met).otherwise(F.array_distinct(F.concat(met, round_trip)))
+    dealt = dealt.select("node", "posting", F.explode(met).alias("met"))
+    group = F.xxhash64("posting", "met").alias("group")
     members = dealt.select("node", group).join(sets.select("node", "component", "size", "signature"), "node")
     ordered = members.select(*MEMBER, "signature").repartition("group").sortWithinPartitions("group", "node")
 
@@ -219,9 +234,8 @@ def candidate_pairs(sets: DataFrame, every_pair: bool) -> DataFrame:
     return ordered.mapInArrow(run, "a long, b long").distinct()
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, holders: DataFrame) -> DataFrame:
-    """The pairs that are alike on their full sets; ``holders`` has the key of one document of each set."""
-    wanted = pairs.select(F.col("a").alias("node")).unionAll(pairs.select("b")).distinct().join(holders, "node")
+def full_sets(nodes: DataFrame, docs: DataFrame, holders: DataFrame) -> DataFrame:
+    """The shingles of the given sets: node, shingles; ``holders`` has the key of one document of each set."""
 
     def read(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = [shingle_set(t) for t in batch.column("text").to_pylist()]
@@ -229,8 +243,13 @@ def confirmed(pairs: DataFrame, docs: DataFrame, holders: DataFrame) -> DataFram
         columns = [batch.column("node"), pa.array([s.tobytes() for s in sets], pa.binary())]
         return pa.RecordBatch.from_arrays(columns, ["node", "shingles"]).filter(named)
 
-    texts = docs.join(wanted, "key").select("node", "text")
-    sets = map_pieces(texts, read, "node long, shingles binary")
+    texts = docs.join(nodes.distinct().join(holders, "node"), "key").select("node", "text")
+    return map_pieces(texts, read, "node long, shingles binary")
+
+
+def confirmed(pairs: DataFrame, docs: DataFrame, holders: DataFrame) -> DataFrame:
+    """The pairs that are alike on their full sets."""
+    sets = full_sets(pairs.select(F.col("a").alias("node")).unionAll(pairs.select("b")), docs, holders)
     left, right = sets.toDF("a", "left"), sets.toDF("b", "right")
 
     def check(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -244,6 +263,39 @@ def confirmed(pairs: DataFrame, docs: DataFrame, holders: DataFrame) -> DataFram
     return map_pieces(pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right"), check, "a long, b long")
 
 
+def open_postings(sets: DataFrame) -> DataFrame:
+    """All postings (node, component, size, posting) whose members are in different components, with their number."""
+    postings = sets.select("node", "component", "size", F.explode("posted").alias("posting"))
+    several = postings.groupBy("posting").agg(F.count("*").alias("members"), F.min("component").alias("low"), F.max("component").alias("high"))
+    return postings.join(several.where("low < high").select("posting", "members"), "posting")
+
+
+def without_partners(sets: DataFrame, docs: DataFrame, holders: DataFrame) -> DataFrame:
+    """Members of very large postings that are like no other member: node, posting.
+
+    Sets that share little more than one common passage would all be compared
+    with each other.  A set's shingles that no other such set has can't be
+    shared, so the rest bounds the size of a set it may be like.  Of two sets
+    that are alike, the smaller one's bound reaches its own size at least; a set
+    whose bound does not, and lies below all those smaller ones, has no partner.
+    """
+    crowded = open_postings(sets).where(F.col("members") > BLOCK)
+
+    def spread(batch: pa.RecordBatch) -> pa.RecordBatch:
+        shingles = [np.frombuffer(s, np.int64) for s in batch.column("shingles").to_pylist()]
+        nodes = np.repeat(batch.column("node").to_numpy(), [len(s) for s in shingles])
+        return pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(np.concatenate(shingles))], ["node", "shingle"])
+
+    each = map_pieces(full_sets(crowded.select("node"), docs, holders), spread, "node long, shingle long")
+    own = each.groupBy("shingle").agg(F.count("*").alias("sets"), F.min("node").alias("node")).where("sets = 1")
+    own = own.groupBy("node").agg(F.count("*").alias("own"))
+    # Alike sets share 75 of every 175 shingles that both have together, at least.
+    bound = (F.col("size") - F.coalesce("own", F.lit(0))) * (100 + LEAST_SHARE) / LEAST_SHARE - F.col("size")
+    bounded = crowded.join(own, "node", "left").withColumn("bound", bound)
+    least = bounded.where("bound >= size").groupBy("posting").agg(F.min("size").alias("least"))
+    return bounded.join(least, "posting", "left").where("bound < size and (least is null or least > bound)").select("node", "posting")
+
+
 SIGNATURE = {"n_shingles": "size", "posted": "posted", "signature": "signature"}
 
 
@@ -280,15 +332,16 @@ def grouped(rows: DataFrame) -> DataFrame:
     classes = stored(spark, classes, "classes")
     holders = classes.select("node", "key")
 
-    def links(component, every_pair):
-        pairs = candidate_pairs(classes.join(groups, "node", "left").withColumn("component", component), every_pair)
-        return stored(spark, confirmed(stored(spark, pairs, "pairs"), docs, holders), "links")
+    def links(groups, **how):
+        sets = classes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        if how.get("blocks_meet"):
+            how["excluded"] = stored(spark, without_partners(sets, docs, holders), "excluded")
+        return stored(spark, confirmed(stored(spark, candidate_pairs(sets, **how), "pairs"), docs, holders), "links")
 
-    groups = spark.createDataFrame([], "node long, component long")
-    some = links(F.col("node"), every_pair=False)
-    groups = components(some)
-    more = links(F.coalesce("component", "node"), every_pair=True)
-    groups = components(some.unionAll(more))
+    found = links(spark.createDataFrame([], "node long, component long"), every_pair=False)
+    found = found.unionAll(links(components(found), every_pair=True))
+    found = found.unionAll(links(components(found), every_pair=True, blocks_meet=True))
+    groups = components(found)
     members = classes.join(groups, "node", "left").select("node", "key", "doc_id", F.coalesce("component", "node").alias("component"))
     least = members.groupBy("component").agg(F.min("key").alias("first"), F.min("doc_id").alias("component_id"))
     labels = members.join(least, "component").select("node", "first", "component_id")

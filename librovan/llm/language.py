@@ -12,10 +12,10 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from librovan.llm.common import documents, map_pieces, stored
+from librovan.llm.common import documents, map_pieces
 
 LONGEST, UNSEEN = 5, 0.1
 NO_LANGUAGE = "und"
@@ -34,22 +34,8 @@ def letters(text: str) -> list[str]:
 def word_counts(texts: DataFrame, max_words: int) -> DataFrame:
     """The most frequent words of each language with their counts: lang, word, count."""
     words = texts.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), F.lit(1))).alias("word"))
-    counts = stored(texts.sparkSession, words.groupBy("lang", "word").count(), "words")
-    # A count that at most max_words words reach, from a histogram of counts.
-    levels = counts.groupBy("lang", F.floor(F.log2("count") * 4).alias("level")).agg(F.count("*").alias("words")).collect()
-    floors = []
-    for lang in {r["lang"] for r in levels}:
-        total, lowest = 0, 10**6
-        for r in sorted((r for r in levels if r["lang"] == lang), key=lambda r: -r["level"]):
-            total += r["words"]
-            if total > max_words:
-                break
-            lowest = r["level"]
-        floors.append((lang, lowest))
-    if not floors:
-        return counts
-    chosen = counts.sparkSession.createDataFrame(floors, "lang string, lowest long")
-    return counts.join(F.broadcast(chosen), "lang").where(F.floor(F.log2("count") * 4) >= F.col("lowest")).drop("lowest")
+    order = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
+    return words.groupBy("lang", "word").count().withColumn("place", F.row_number().over(order)).where(F.col("place") <= max_words).drop("place")
 
 
 def grams(word: str, n: int) -> list[str]:
@@ -126,7 +112,8 @@ def train_languages(texts: DataFrame, max_texts: int = 10_000, max_words: int =
     """Word counts per language from texts (text, lang), the input of ``LanguageModel``.
 
     Of each language, about ``max_texts`` texts at most are read, chosen by a
-    hash of the text, and at most ``max_words`` words kept.  Rows with a null
+    hash of the text, and the ``max_words`` most frequent words kept (ties: in
+    code-point order).  Rows with a null
     text or language are left out.
     """
     known = texts.where("text is not null and lang is not null")
@@ -142,11 +129,14 @@ def predict_languages(docs: DataFrame, counts: list[tuple[str, str, int]]) -> Da
     nothing was learnt.  Ties go to the first language in alphabetical order.
     There is one row per row of ``docs``.
     """
-    # A worker reads a broadcast value once, so its tasks share the model and the words seen.
-    shared = docs.sparkSession.sparkContext.broadcast(LanguageScorer(LanguageModel(counts)))
+    # A worker reads a broadcast value once, so its tasks share the model built there and the words seen.
+    shared = docs.sparkSession.sparkContext.broadcast({"counts": counts})
 
     def predict(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = shared.value.predict([t or "" for t in batch.column("text").to_pylist()])
+        held = shared.value
+        if "scorer" not in held:
+            held["scorer"] = LanguageScorer(LanguageModel(held["counts"]))
+        found = held["scorer"].predict([t or "" for t in batch.column("text").to_pylist()])
         columns = [batch.column("doc_id"), pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())]
         return pa.RecordBatch.from_arrays(columns, ["doc_id", "lang_pred", "score"])
 

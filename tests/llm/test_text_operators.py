@@ -17,6 +17,7 @@ from librovan.llm.decontaminate import ItemFinder, benchmark_matches, closest, w
 from librovan.llm.html_text import Page, visible_text
 from librovan.llm.language import predict_languages, train_languages
 from librovan.llm.lexicon import Lexicon, compile_lexicon
+from librovan.llm import near_duplicates as near_duplicate_module
 from librovan.llm.near_duplicates import near_duplicates, without_near_duplicates
 from librovan.llm.nearest import nearest_vectors
 from librovan.llm.quality import grade_documents, train_grades
@@ -68,6 +69,21 @@ def shingles(text):
     return {tuple(words[i : i + 5]) for i in range(max(len(words) - 4, min(len(words), 1)))}
 
 
+def compared_groups(rows):
+    """Per document its number of shingles, its group and whether it is kept, from comparing all pairs."""
+    sets = {i: shingles(t) for i, t in rows}
+    group = {i: i for i in sets}
+    links = [(a, b) for a in sets for b in sets if a < b and (n := len(sets[a] & sets[b])) and 100 * n >= 75 * len(sets[a] | sets[b])]
+    while any(group[a] != group[b] for a, b in links):
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+    return {i: (len(s), group[i], group[i] == i) for i, s in sets.items()}
+
+
+def found_groups(spark, rows):
+    return {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(table(spark, dict(rows).items())).collect()}
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rows, pick = [], random.Random(3)
     for base in range(12):
@@ -76,19 +92,20 @@ def test_near_duplicates_equal_brute_force(spark):
             changed = [w if pick.random() > 0.02 * copy else "changed" for w in words]
             rows.append((base * 10 + copy, " ".join(changed)))
     rows += [r for r in ODD if r[0] is not None] + [(90 + 1000, "one"), (2000, rows[0][1])]
-    sets = {i: shingles(t) for i, t in rows}
-    group = {i: i for i in sets}
-    for _ in rows:
-        for a in sets:
-            for b in sets:
-                shared = len(sets[a] & sets[b])
-                if shared and 100 * shared >= 75 * len(sets[a] | sets[b]):
-                    group[a] = group[b] = min(group[a], group[b])
-    found = near_duplicates(table(spark, dict(rows).items())).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == {i: (len(s), group[i], group[i] == i) for i, s in sets.items()}
+    assert found_groups(spark, rows) == compared_groups(rows)
     assert near_duplicates(table(spark, [])).count() == 0
 
 
+def test_documents_that_share_one_passage(spark, monkeypatch):
+    # All hold the same 120 words; only those with few words of their own are alike.
+    passage = prose(77, 120)
+    rows = [(i, f"{passage} {prose(1000 + i, 4 + i % 45)}") for i in range(150)] + [(200 + i, prose(500 + i, 90)) for i in range(20)]
+    monkeypatch.setattr(near_duplicate_module, "BLOCK", 25)
+    expected = compared_groups(rows)
+    assert 30 < len({component for _, component, _ in expected.values()}) < 130
+    assert found_groups(spark, rows) == expected
+
+
 def test_rows_without_an_id_are_documents_of_their_own(spark):
     texts = [prose(seed, 60) for seed in range(50, 53)]
     rows = [(None, t + end) for t in texts for end in ("", "", " end")] + [(7, texts[0]), (None, ""), (None, None), (None, prose(53, 60))]
@@ -183,6 +200,15 @@ def test_language_is_learnt_from_words_and_letters(spark):
     assert predict_languages(table(spark, rows), []).where("lang_pred = 'und' and score = 0").count() == 5
 
 
+def test_a_language_of_rare_words_is_learnt(spark):
+    text = lambda lang, i: " ".join(f"{lang}{chr(97 + i)}{chr(97 + n)}" for n in range(20))
+    known = spark.createDataFrame([(text("q", i), "rare") for i in range(20)] + [("common words " * 9, "usual")], "text string, lang string")
+    counts = train_languages(known, max_words=30)
+    assert sorted(lang for lang, _, _ in counts) == ["rare"] * 30 + ["usual"] * 2
+    found = predict_languages(table(spark, [(1, text("q", 19)), (2, "common")]), counts).collect()
+    assert {r.doc_id: r.lang_pred for r in found} == {1: "rare", 2: "usual"}
+
+
 def test_edited_counts_equal_a_full_count(spark):
     texts = [prose(20, 900), "a  \n b", "", None, "word" * 2000, " " * 3000 + "x"]
     edits = [(3, 5, " new\n\n"), (0, 0, "  "), (1200, 900, "joined"), (10**9, 3, " end"), (1, None, None)]

@@ -480,11 +480,13 @@ def update_read_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def screen_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Screen the submitted posts, and add the accepted ones to a new version of the posts table."""
     users = N.load_users(_staging(spark, data_dir, "raw_loans"), _staging(spark, data_dir, "busstops"))
     screened = T.screen_posts(read_log(spark, data_dir, "post_submissions"), users)
     store = TableStore.fresh(spark, "screen_posts")
     screened = store.write("screened", screened)
-    store.write("accepted_posts", screened.where(F.col("status") == "accepted").drop("status", "code"))
+    posts = _typed(spark, data_dir)["posts"]
+    store.write("posts", posts.unionByName(screened.where(F.col("status") == "accepted").select(posts.columns)))
     store.write("rejected_posts", screened.where(F.col("status") == "rejected"))
     return screened.select("submission_id", "status", "code")
 

@@ -70,19 +70,19 @@ def test_never_loaned_books_cases(spark):
 
 
 def test_award_lookup_statuses(spark):
-    long_award = "Premio " + "x" * 120
+    long_award = "Lantern " + "x" * 120
     books = rows(spark, "books", [
-        dict(title="A", author="a", awards="Premio Espasa de ensayo, 2010"),
+        dict(title="A", author="a", awards="Silver Lantern for first novels"),
         dict(title="B", author="b", awards="Shared"), dict(title="C", author="c", awards="Shared"),
         dict(title="D", author="d", awards=long_award),
     ])
     queries = spark.createDataFrame(
-        [(1, "Premio Espasa de ensayo, 2010"), (2, "Nobody"), (3, "Shared"), (4, long_award), (5, None)],
+        [(1, "Silver Lantern for first novels"), (2, "Nobody"), (3, "Shared"), (4, long_award), (5, None)],
         "query_id long, award string",
     )
     got = {r.query_id: (r.result, r.status) for r in Q.award_lookup(books, queries).collect()}
     assert got == {
-        1: ("Premio Espasa de ensayo, 2010", "ok"), 2: ("error", "no_data"), 3: ("error", "too_many_rows"),
+        1: ("Silver Lantern for first novels", "ok"), 2: ("error", "no_data"), 3: ("error", "too_many_rows"),
         4: ("error", "too_long"), 5: ("error", "no_data"),
     }
 

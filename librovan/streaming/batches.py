@@ -17,10 +17,14 @@ from librovan.sources.tables import _hadoop_path
 
 
 class BatchLog:
-    """Per-batch outputs of one named table under ``root``."""
+    """Per-batch outputs of one named table under ``root``.
 
-    def __init__(self, spark: SparkSession, root: str, name: str):
-        self.spark = spark
+    With ``partition_by``, a column of every output, each batch is split by its
+    values, and a reader that filters on it opens only the files it needs.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, name: str, partition_by: str | None = None):
+        self.spark, self.partition_by = spark, partition_by
         self.dir = f"{root.rstrip('/')}/{name}"
 
     def _commit_path(self, batch_id: int) -> str:
@@ -34,8 +38,12 @@ class BatchLog:
         """Write this attempt's output and claim the batch if no attempt has yet."""
         if self.committed(batch_id):
             return
-        folder = f"batch-{batch_id:010d}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(f"{self.dir}/{folder}")
+        # As a partition's folder, so that one reader can open many batches that have partitions of their own.
+        folder = f"attempt=batch-{batch_id:010d}-{uuid.uuid4().hex[:8]}"
+        writer = df.write.mode("errorifexists")
+        if self.partition_by:
+            writer = df.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
+        writer.parquet(f"{self.dir}/{folder}")
         p, fs = _hadoop_path(self.spark, self._commit_path(batch_id))
         draft, _ = _hadoop_path(self.spark, f"{self.dir}/_commits/draft-{folder}")
         out = fs.create(draft, False)
@@ -69,11 +77,11 @@ class BatchLog:
         paths = self.paths(below)
         return paths[-1] if paths else None
 
-    def read_all(self, schema=None) -> DataFrame | None:
-        paths = self.paths()
+    def read_all(self, schema=None, below: int | None = None) -> DataFrame | None:
+        paths = self.paths(below)
         if not paths:
             return None
-        reader = self.spark.read
+        reader = self.spark.read.option("basePath", self.dir)
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(*paths)
+        return reader.parquet(*paths).drop("attempt")

@@ -8,9 +8,10 @@ at most once, and the stream's checkpoint lets a stopped job resume where it
 stopped.  After the stream is drained each job equals its batch twin.
 
 State between micro-batches lives in tables, not in executor memory:
-deduplication is an anti-join against what earlier batches wrote, read counts
-are per-batch deltas summed on read, copy states are recomputed for the copies
-a batch touches, and loan decisions start from the loans version the previous
+deduplication is an anti-join against what earlier batches wrote for the same
+months, read counts are per-batch deltas summed on read, copy states are
+recomputed for the copies a batch touches, from the parts of the change history
+that hold them, and loan decisions start from the loans version the previous
 batch wrote.
 """
 
@@ -18,8 +19,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from librovan.operators import changes as T
 from librovan.operators import circulation as R
@@ -30,6 +32,10 @@ from librovan.sources.tables import TableStore, _hadoop_path
 from librovan.streaming.batches import BatchLog
 
 
+#: Parts of the change history; a batch about few copies reads few of them.
+HISTORY_PARTS = 64
+
+
 def stream_source(spark: SparkSession, path: str) -> str:
     """A file-stream source path: a folder as is, a single file as a one-file glob."""
     p, fs = _hadoop_path(spark, path)
@@ -68,27 +74,39 @@ def _anti_all(df: DataFrame, seen: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- loan extract ingest
 
 
+def _month(day: Column) -> Column:
+    """The month of a day as a number, such as 202503."""
+    return F.year(day) * 100 + F.month(day)
+
+
 def ingest_raw_loans(
     spark: SparkSession, source: str, out_root: str, checkpoint: str, users: DataFrame, services: DataFrame,
     copies: DataFrame, max_files_per_trigger: int | None = None,
     on_new_loans: Callable[[DataFrame, int], None] | None = None,
 ) -> DataFrame:
-    """Stream the loan extract into typed loans, each distinct loan once; returns all loans written."""
-    log = BatchLog(spark, out_root, "loans")
+    """Stream the loan extract into typed loans, each distinct loan once; returns all loans written.
+
+    Repeats of a loan have its day, so the loans are kept by month, and a batch
+    reads only the months it has loans for, however long the history is.
+    """
+    log = BatchLog(spark, out_root, "loans", partition_by="month")
+    names = TABLES["loans"].names
+    schema = StructType([*TABLES["loans"].schema.fields, StructField("month", IntegerType())])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if not log.committed(batch_id):
             new = N.load_loans(batch, users, services, copies)
-            earlier = log.paths(below=batch_id)
-            if earlier:
-                new = _anti_all(new, spark.read.parquet(*earlier))
-            log.write(batch_id, new)
+            earlier = log.read_all(schema, below=batch_id)
+            if earlier is not None:
+                months = [r.month for r in batch.select(_month(N.loan_day()).alias("month")).distinct().collect()]
+                new = _anti_all(new, earlier.where(F.col("month").isin(months)).select(names))
+            log.write(batch_id, new.withColumn("month", _month(F.col("stopdate"))))
         if on_new_loans is not None:
-            on_new_loans(spark.read.parquet(log.latest(below=batch_id + 1)), batch_id)
+            on_new_loans(spark.read.schema(schema).parquet(log.latest(below=batch_id + 1)), batch_id)
 
     drain(read_stream(spark, source, STAGING_SCHEMAS["raw_loans"], max_files_per_trigger), handle, checkpoint)
-    loans = log.read_all()
-    return loans if loans is not None else spark.createDataFrame([], TABLES["loans"].schema)
+    loans = log.read_all(schema)
+    return loans.select(names) if loans is not None else spark.createDataFrame([], TABLES["loans"].schema)
 
 
 def stream_read_counts_from(
@@ -156,18 +174,23 @@ def deregistration_stream(
 
     Every batch's changes are logged; the copies a batch touches are recomputed
     from their whole logged history, so a late change lands in its time order.
+    The history is split by a hash of the signature, and a batch reads only the
+    parts that hold its copies.
     """
-    changes_log = BatchLog(spark, out_root, "changes")
+    changes_log = BatchLog(spark, out_root, "changes", partition_by="part")
     rejected_log = BatchLog(spark, out_root, "rejected_changes")
     states = BatchLog(spark, out_root, "copies")
     schema = REQUEST_SCHEMAS["copy_changes"]
+    logged = StructType([*schema.fields, StructField("part", IntegerType())])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if states.committed(batch_id):
             return
-        changes_log.write(batch_id, batch)
+        part = F.pmod(F.hash("signature"), F.lit(HISTORY_PARTS)).alias("part")
+        changes_log.write(batch_id, batch.select("*", part))
         rejected_log.write(batch_id, T.split_changes(batch)[1])
-        history = spark.read.schema(schema).parquet(*changes_log.paths(below=batch_id + 1))
+        parts = [r.part for r in batch.select(part).distinct().collect()]
+        history = changes_log.read_all(logged, below=batch_id + 1).where(F.col("part").isin(parts)).drop("part")
         touched = batch.select("signature").distinct()
         mine = copies.join(touched, "signature", "left_semi")
         fresh = T.stamp_deregistration(mine, history.join(touched, "signature", "left_semi"))

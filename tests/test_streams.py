@@ -140,3 +140,14 @@ def test_a_crash_while_committing_loses_no_batch(spark, tmp_path):
     log.write(1, spark.range(3, 5))
     log.write(1, spark.range(100))
     assert sorted(r.id for r in log.read_all().collect()) == [0, 1, 2, 3, 4]
+
+
+def test_a_batch_reads_only_its_part_of_the_history(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path), "loans", partition_by="month")
+    for batch in range(4):
+        log.write(batch, spark.range(10).select("id", F.lit(202501 + batch).alias("month")))
+    log.write(4, spark.range(0).select("id", F.lit(202501).alias("month")))
+    recent = log.read_all("id long, month int").where(F.col("month").isin([202503]))
+    assert recent.count() == 10
+    assert {os.path.basename(os.path.dirname(f)) for f in recent.inputFiles()} >= {"month=202503"}
+    assert "PartitionFilters: [isnotnull(month" in recent._jdf.queryExecution().executedPlan().toString()

@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from librovan.functions.defaults import default_of
 from librovan.schema import LOAN_DAYS, MAX_OPEN_ITEMS
 
 CODES = {
@@ -213,25 +214,43 @@ def available_copies(
 
 def decide_reservations(
     requests: DataFrame, users: DataFrame, copies: DataFrame, loans: DataFrame,
-    max_open: int = MAX_OPEN_ITEMS, loan_days: int = LOAN_DAYS,
+    max_open: int = MAX_OPEN_ITEMS, loan_days: int = LOAN_DAYS, enforce: bool = False,
 ) -> DataFrame:
-    """Each reservation request judged alone; ban and quota are warnings only."""
+    """Each reservation request judged alone.
+
+    A ban and a full quota are warnings only; with ``enforce`` they refuse the
+    request, as 'banned' and 'quota', before copies are looked at.  What is
+    free depends on the edition and day alone, so copies are looked up once
+    for all requests that want the same.
+    """
+    wishes = requests.select("isbn", "date").distinct().withColumn("request_id", F.struct("isbn", "date"))
+    lowest = (
+        available_copies(wishes, copies, loans, loan_days)
+        .groupBy(F.col("request_id").alias("_wish"))
+        .agg(F.min("signature").alias("_pick"))
+    )
     pick = (
-        available_copies(requests, copies, loans, loan_days)
+        requests.select("request_id", F.struct("isbn", "date").alias("_wish"))
+        .join(lowest, "_wish")
         .groupBy("request_id")
-        .agg(F.min("signature").alias("_pick"))
+        .agg(F.min("_pick").alias("_pick"))
     )
     u = users.select("user_id", "ban_up2").withColumn("_known", F.lit(True))
     quota = open_item_quota(loans, max_open).select("user_id", "full")
     df = requests.join(u, "user_id", "left").join(quota, "user_id", "left").join(pick, "request_id", "left")
     known = F.col("_known").isNotNull()
-    status = F.when(~known, "unknown_user").when(F.col("_pick").isNull(), "no_copy").otherwise("accepted")
+    banned = F.coalesce(F.col("ban_up2") >= today(), F.lit(False))
+    full = F.coalesce(F.col("full"), F.lit(False))
+    status = F.when(~known, "unknown_user")
+    if enforce:
+        status = status.when(banned, "banned").when(full, "quota")
+    status = status.when(F.col("_pick").isNull(), "no_copy").otherwise("accepted")
     return df.select(
         "request_id",
         status.alias("status"),
         F.when(status == "accepted", F.col("_pick")).alias("signature"),
-        F.when(known, F.coalesce(F.col("ban_up2") >= today(), F.lit(False))).alias("banned"),
-        F.when(known, F.coalesce(F.col("full"), F.lit(False))).alias("at_quota"),
+        F.when(known, banned).alias("banned"),
+        F.when(known, full).alias("at_quota"),
     )
 
 
@@ -532,7 +551,7 @@ def _apply_lending_events(loans: DataFrame, users: DataFrame, events: DataFrame)
         F.col("_town").alias("town"),
         F.col("_prov").alias("province"),
         F.lit("L").alias("type"),
-        F.lit(0).alias("time"),
+        default_of("loans", "time").alias("time"),
         F.lit(None).cast("timestamp_ntz").alias("return"),
     )
     return updated.unionByName(inserted).select(loans.columns)

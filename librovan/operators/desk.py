@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from librovan.functions.defaults import default_of
 from librovan.operators.circulation import RETURN_UNKNOWN_HOLDER, loan_status, status_code
 from librovan.schema import LOAN_DAYS, MAX_OPEN_ITEMS
 
@@ -50,7 +51,7 @@ def _versions(loans: DataFrame, outcomes: DataFrame) -> DataFrame:
     rows = ["type", "town", "province", "time"]
     made = outcomes.where("status in ('accepted', 'converted') and kind <> 'return'").select(
         "signature", "user_id", F.col("new_day").alias("day"), F.when(F.col("kind") == "loan", "L").otherwise("R").alias("type"),
-        "town", "province", F.lit(0).alias("time"), F.col("at").alias("since"),
+        "town", "province", default_of("loans", "time").alias("time"), F.col("at").alias("since"),
     )
     first = loans.where("return is null").select("signature", "user_id", F.col("stopdate").alias("day"), *rows, F.lit(None).cast(AT).alias("since"))
     ends = outcomes.where("old_day is not null").groupBy("signature", "user_id", F.col("old_day").alias("day")).agg(

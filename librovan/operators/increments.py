@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from librovan.functions.defaults import apply_defaults, default_of
 from librovan.functions.text import clean
 from librovan.operators import normalize as N
 
@@ -44,7 +45,7 @@ def edition_parts(acervus: DataFrame) -> DataFrame:
 
 
 def finish_editions(parts: DataFrame) -> DataFrame:
-    return N.conform(parts.withColumn("language", F.coalesce("language", F.lit("Spanish"))), "editions")
+    return N.conform(parts.withColumn("language", F.coalesce("language", default_of("editions", "language"))), "editions")
 
 
 def merge_catalogue(
@@ -74,7 +75,7 @@ def user_state(raw_loans: DataFrame, busstops: DataFrame) -> DataFrame:
 
 
 def finish_users(state: DataFrame) -> DataFrame:
-    return N.conform(state.select("user_id", "m.*").withColumn("ban_up2", F.lit(None).cast("date")), "users")
+    return N.conform(apply_defaults(state.select("user_id", "m.*"), "users"), "users")
 
 
 def loan_candidates(raw_loans: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from librovan.functions.defaults import apply_defaults, default_of
 from librovan.functions.text import (
     DAY_DOT,
     DAY_DASH,
@@ -98,34 +99,27 @@ def load_more_authors(acervus: DataFrame) -> DataFrame:
 
 
 def load_editions(acervus: DataFrame) -> DataFrame:
-    """One row per ISBN; each attribute its own minimum; language falls back to Spanish."""
+    """One row per ISBN; each attribute its own minimum; language falls back to its default."""
     keyed = acervus.select(
         clean("isbn").alias("isbn"),
         clean("main_language").alias("language"),
         *[clean(src).alias(dst) for dst, src in EDITION_ATTRIBUTES],
     ).where(F.col("isbn").isNotNull())
     out = keyed.groupBy("isbn").agg(
-        F.coalesce(F.min("language"), F.lit("Spanish")).alias("language"),
+        F.coalesce(F.min("language"), default_of("editions", "language")).alias("language"),
         *[F.min(dst).alias(dst) for dst, _ in EDITION_ATTRIBUTES],
     )
     return conform(out, "editions")
 
 
 def load_copies(acervus: DataFrame) -> DataFrame:
-    """Distinct (signature, isbn) pairs with the default condition G."""
+    """Distinct (signature, isbn) pairs; the other columns take their defaults."""
     out = (
         acervus.select(clean("signature").alias("signature"), clean("isbn").alias("isbn"))
         .where(F.col("signature").isNotNull())
         .distinct()
-        .withColumns(
-            {
-                "condition": F.lit("G"),
-                "comments": F.lit(None).cast("string"),
-                "deregistered": F.lit(None).cast("timestamp_ntz"),
-            }
-        )
     )
-    return conform(out, "copies")
+    return conform(apply_defaults(out, "copies"), "copies")
 
 
 # ---------------------------------------------------------------- bus network
@@ -255,7 +249,7 @@ def loan_minute():
 
 
 def borrower_rows(raw_loans: DataFrame) -> DataFrame:
-    """Distinct typed borrower rows, one per (user, loan day, town)."""
+    """The borrower's typed columns and the loan day of each extract row."""
     return raw_loans.select(
         clean("user_id").alias("user_id"),
         clean("passport").alias("id_card"),
@@ -268,7 +262,7 @@ def borrower_rows(raw_loans: DataFrame) -> DataFrame:
         clean("address").alias("address"),
         clean("email").alias("email"),
         whole_number(clean("phone")).alias("phone"),
-    ).distinct()
+    )
 
 
 def stop_days(busstops: DataFrame) -> DataFrame:
@@ -293,8 +287,7 @@ def load_users(raw_loans: DataFrame, busstops: DataFrame) -> DataFrame:
     )
     order = ["day", "town", "province", "type", *USER_DETAIL]
     first = matched.groupBy("user_id").agg(F.min(F.struct(*order)).alias("m"))
-    out = first.select("user_id", "m.*").withColumn("ban_up2", F.lit(None).cast("date"))
-    return conform(out, "users")
+    return conform(apply_defaults(first.select("user_id", "m.*"), "users"), "users")
 
 
 def loan_rows(raw_loans: DataFrame) -> DataFrame:

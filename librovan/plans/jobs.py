@@ -20,8 +20,9 @@ from librovan.operators import normalize as N
 from librovan.operators import reports as Q
 from librovan.operators.repairs import repair_catalogue, repaired_keys
 from librovan.operators.desk import apply_reservations as apply_desk_reservations, process_requests
+from librovan.functions.defaults import apply_defaults, default_of
 from librovan.functions.text import clean
-from librovan.plans.loading import base_tables, load_all as _load_all, load_consistent
+from librovan.plans.loading import base_tables, insert_accepted, load_all as _load_all, load_consistent
 from librovan.schema import TABLE_ORDER
 from librovan.sources.tables import TableStore, fingerprint, read_log, read_staging
 
@@ -36,12 +37,19 @@ def _typed(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return base_tables(spark, data_dir).tables(TABLE_ORDER)
 
 
+def _store_with(spark: SparkSession, data_dir: str, label: str, name: str) -> TableStore:
+    """A fresh store that starts from the loaded version of one table."""
+    store = TableStore.fresh(spark, label)
+    store.adopt(name, *base_tables(spark, data_dir).versions[name][-1])
+    return store
+
+
 def _write_one(spark: SparkSession, label: str, name: str, df: DataFrame) -> DataFrame:
     return TableStore.fresh(spark, label).write(name, df)
 
 
 #: Paths of results already computed, by the inputs they came from.
-_RESERVED: dict[tuple[str, str], tuple[str, str]] = {}
+_RESERVED: dict[tuple[str, str], tuple[tuple[str, ...], tuple[str, ...]]] = {}
 
 
 def reserved_snapshot(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -58,7 +66,7 @@ def reserved_snapshot(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
         store.write("reservation_decisions", decisions)
         _RESERVED[key] = (store.versions["reservation_decisions"][-1], store.versions["loans"][-1])
     decisions_path, loans_path = _RESERVED[key]
-    return spark.read.parquet(decisions_path), spark.read.parquet(loans_path)
+    return spark.read.parquet(*decisions_path), spark.read.parquet(*loans_path)
 
 
 def _circulation(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -136,7 +144,7 @@ def load_consistent_tables(spark: SparkSession, data_dir: str, strict: bool = Fa
     base = base_tables(spark, data_dir)
     store = TableStore.fresh(spark, "load_consistent_tables")
     for name in TABLE_ORDER:
-        store.adopt(name, base.versions[name][-1])
+        store.adopt(name, *base.versions[name][-1])
     return load_consistent(base.tables(TABLE_ORDER), store, strict)
 
 
@@ -307,8 +315,8 @@ def purge_returned_loans(spark: SparkSession, data_dir: str, cutoff: str = "2025
     return store.write("removed", removed)
 
 
-def validated_insert_loans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Candidate loans from the lending log judged by every declared rule."""
+def validated_insert_loans(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Candidate loans from the lending log judged by every declared rule; with ``strict``, all go in or none."""
     t = _typed(spark, data_dir)
     reqs = read_log(spark, data_dir, "loan_requests")
     homes = t["users"].select("user_id", "town", "province")
@@ -320,27 +328,21 @@ def validated_insert_loans(spark: SparkSession, data_dir: str) -> DataFrame:
         "town",
         "province",
         F.lit("L").alias("type"),
-        F.lit(0).alias("time"),
-        F.lit(None).cast("timestamp_ntz").alias("return"),
     )
-    judged = C.validated_insert("loans", cands, t, "request_id")
-    store = TableStore.fresh(spark, "validated_insert_loans")
-    judged = store.write("judged", judged)
-    store.write("loans", t["loans"].unionByName(judged.where(F.col("reason").isNull()).select(t["loans"].columns)))
-    store.write("quarantine", judged.where(F.col("reason").isNotNull()))
+    judged = C.validated_insert("loans", apply_defaults(cands, "loans"), t, "request_id")
+    store = _store_with(spark, data_dir, "validated_insert_loans", "loans")
+    judged = insert_accepted(store, "loans", judged, F.col("reason").isNull(), strict)
     return judged.select("request_id", F.col("reason").isNull().alias("accepted"), "reason")
 
 
 def insert_screened_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _typed(spark, data_dir)
     subs = read_log(spark, data_dir, "post_submissions").withColumns(
-        {"likes": F.coalesce("likes", F.lit(0)), "dislikes": F.coalesce("dislikes", F.lit(0))}
+        {c: F.coalesce(c, default_of("posts", c)) for c in ("likes", "dislikes")}
     )
     judged = _judge_posts(T.screen_posts(subs, t["users"]), t)
-    store = TableStore.fresh(spark, "insert_screened_posts")
-    judged = store.write("judged", judged)
-    store.write("posts", t["posts"].unionByName(judged.where(F.col("status") == "accepted").select(t["posts"].columns)))
-    store.write("quarantine", judged.where(F.col("status") != "accepted"))
+    store = _store_with(spark, data_dir, "insert_screened_posts", "posts")
+    judged = insert_accepted(store, "posts", judged, F.col("status") == "accepted")
     return judged.select("submission_id", "status", "code")
 
 
@@ -415,7 +417,7 @@ def _applied_loans(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
         store.write("loan_decisions", decisions)
         _APPLIED[key] = (store.versions["loan_decisions"][-1], store.versions["loans"][-1])
     decisions_path, loans_path = _APPLIED[key]
-    return spark.read.parquet(decisions_path), spark.read.parquet(loans_path)
+    return spark.read.parquet(*decisions_path), spark.read.parquet(*loans_path)
 
 
 def apply_loans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -483,11 +485,8 @@ def screen_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen the submitted posts, and add the accepted ones to a new version of the posts table."""
     users = N.load_users(_staging(spark, data_dir, "raw_loans"), _staging(spark, data_dir, "busstops"))
     screened = T.screen_posts(read_log(spark, data_dir, "post_submissions"), users)
-    store = TableStore.fresh(spark, "screen_posts")
-    screened = store.write("screened", screened)
-    posts = _typed(spark, data_dir)["posts"]
-    store.write("posts", posts.unionByName(screened.where(F.col("status") == "accepted").select(posts.columns)))
-    store.write("rejected_posts", screened.where(F.col("status") == "rejected"))
+    store = _store_with(spark, data_dir, "screen_posts", "posts")
+    screened = insert_accepted(store, "posts", screened, F.col("status") == "accepted")
     return screened.select("submission_id", "status", "code")
 
 

@@ -1,7 +1,7 @@
 """Rebuilding all fifteen typed tables from the staging extracts.
 
 ``load_all`` writes parents before children, each table as a new snapshot,
-and records row counts and left-out rows.  Loans and posts are built from the
+and records left-out rows and the row counts observed during the writes.  Loans and posts are built from the
 *written* users, services, copies and loans, so each later step reads compact
 Parquet instead of re-deriving its parents.  ``base_tables`` keeps one such
 snapshot per input fingerprint so several reports over the same extracts load
@@ -10,7 +10,7 @@ them once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from librovan.functions.text import clean, row_key
@@ -110,34 +110,43 @@ def load_all(spark: SparkSession, data_dir: str, store: TableStore) -> DataFrame
     raw_loans = read_staging(spark, data_dir, "raw_loans")
     # The bus-stop extract feeds nine loads; read and clean it once.
     busstops = busstops.persist()
+    counts: dict[str, Observation] = {}
+
+    def write(name: str, rows: DataFrame) -> DataFrame:
+        counts[name] = Observation()
+        return store.write(name, rows.observe(counts[name], F.count(F.lit(1)).alias("rows")))
+
     try:
         plans = N.load_tables(acervus, busstops, raw_loans)
         for name in TABLE_ORDER:
             if name in plans:
-                store.write(name, plans[name])
-        loans = store.write(
+                write(name, plans[name])
+        loans = write(
             "loans", N.load_loans(raw_loans, store.table("users"), store.table("services"), store.table("copies"))
         )
-        store.write("posts", N.load_posts(raw_loans, loans))
-        rejects = store.write(
-            "load_rejects",
-            load_rejects(
-                acervus, busstops, raw_loans, store.table("users"), store.table("services"),
-                store.table("copies"), store.table("loans"),
-            ),
-        )
+        write("posts", N.load_posts(raw_loans, loans))
+        rejects, rejected = load_rejects(
+            acervus, busstops, raw_loans, store.table("users"), store.table("services"), store.table("copies"), loans
+        ), Observation()
+        by_table = [F.count_if(F.col("table_name") == name).alias(name) for name in TABLE_ORDER]
+        store.write("load_rejects", rejects.observe(rejected, *by_table))
     finally:
         busstops.unpersist()
-    counts = None
-    for name in TABLE_ORDER:
-        part = store.table(name).groupBy().count().select(F.lit(name).alias("table_name"), F.col("count").alias("rows"))
-        counts = part if counts is None else counts.unionByName(part)
-    rejected = rejects.groupBy("table_name").agg(F.count(F.lit(1)).alias("rejected"))
-    summary = (
-        counts.join(rejected, "table_name", "left")
-        .select("table_name", "rows", F.coalesce("rejected", F.lit(0)).cast("long").alias("rejected"))
-    )
-    return store.write("load_counts", summary.coalesce(1))
+    summary = [(name, counts[name].get["rows"], rejected.get[name]) for name in TABLE_ORDER]
+    return store.write("load_counts", spark.createDataFrame(summary, "table_name string, rows long, rejected long").coalesce(1))
+
+
+def insert_accepted(store: TableStore, name: str, judged: DataFrame, accepted: Column, strict: bool = False) -> DataFrame:
+    """Append the accepted rows to a new version of table ``name``; returns all judged rows as written.
+
+    The others go to the table ``quarantine``.  With ``strict``, a single one of
+    them leaves the table at its present version.
+    """
+    judged = store.write("judged", judged)
+    quarantine = store.write("quarantine", judged.where(~accepted))
+    if not (strict and not quarantine.isEmpty()):
+        store.append(name, judged.where(accepted))
+    return judged
 
 
 def load_consistent(candidates: dict[str, DataFrame], store: TableStore, strict: bool = False) -> DataFrame:

@@ -79,15 +79,17 @@ def fingerprint(spark: SparkSession, paths: list[str], salt: str = "") -> str:
 class TableStore:
     """Versioned Parquet snapshots of named tables under one folder.
 
-    ``write`` stores a new version and returns it read back from storage;
-    ``table`` returns the latest version written through this store or given
-    to ``adopt``.  Versions already written are never modified.
+    A version is a tuple of folders.  ``write`` stores a whole new version and
+    returns it read back from storage; ``append`` writes only the new rows and
+    shares all other folders with the version before.  ``table`` returns the
+    latest version written through this store or given to ``adopt``.  Versions
+    already written are never modified.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.versions: dict[str, list[str]] = {}
+        self.versions: dict[str, list[tuple[str, ...]]] = {}
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str) -> "TableStore":
@@ -103,18 +105,26 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        self.versions.setdefault(name, []).append(path)
+        self.adopt(name, path)
         # Folder names are text; with the schema, partition columns keep their types.
         return self.spark.read.schema(df.schema).parquet(path) if partition_by else self.table(name)
 
-    def adopt(self, name: str, path: str) -> None:
-        self.versions.setdefault(name, []).append(path)
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add rows to a table, matched by column name; columns that the table lacks are left out."""
+        earlier, path = self.versions[name][-1], self.path_for(name)
+        rows.to(self.table(name).schema).write.mode("errorifexists").parquet(path)
+        self.adopt(name, *earlier, path)
+        return self.table(name)
+
+    def adopt(self, name: str, *folders: str) -> None:
+        """Make these folders the latest version of a table."""
+        self.versions.setdefault(name, []).append(folders)
 
     def has(self, name: str) -> bool:
         return bool(self.versions.get(name))
 
     def table(self, name: str, version: int = -1) -> DataFrame:
-        return self.spark.read.parquet(self.versions[name][version])
+        return self.spark.read.parquet(*self.versions[name][version])
 
     def tables(self, names: list[str] | None = None) -> dict[str, DataFrame]:
         return {n: self.table(n) for n in (names or list(self.versions))}

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict, deque
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,6 +21,7 @@ from librovan.llm.common import map_pieces
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>|<[a-zA-Z][^>]*>""", re.S
 )
+OPEN_COMMENT = re.compile("(?P<tag>(?!))?<!--.*", re.S)
 MAY_HIDE = re.compile("hidden|style", re.I)
 #: An attribute's name, and its value in one of the three groups after it.
 ATTRIBUTE = re.compile(r"""([^ \t\n\r\f/][^ \t\n\r\f/=]*)(?:[ \t\n\r\f]*=[ \t\n\r\f]*(?:"([^"]*)"|'([^']*)'|([^ \t\n\r\f]*)))?""")
@@ -50,33 +53,61 @@ IMPLIED = {
 #: Where the parts of a table belong: other elements that are open in between end before them.
 PLACES = {"tr": {"table", "thead", "tbody", "tfoot"}} | dict.fromkeys(("thead", "tbody", "tfoot", "caption"), {"table"})
 PLACES |= dict.fromkeys(("td", "th"), {"table", "thead", "tbody", "tfoot", "tr"})
-#: Cells of more characters than this do not always widen their column.
+#: Cells of more characters than this do not widen their column.
 LONG_CELL = 80
+#: Columns of a table that are aligned.
+COLUMNS = 100
 #: Formatting does not cross the cells of a table, nor does an end tag.
 SCOPE = {"table", "td", "th", "caption"}
 
 
-def hides(attributes: str) -> bool:
-    """Whether an element with these attributes is hidden, by the attribute of that name or by its style."""
-    if not MAY_HIDE.search(attributes):
-        return False
-    values: dict[str, str] = {}
+def values(attributes: str) -> dict[str, str]:
+    """Attribute values by lower-case name; of a repeated name the first counts."""
+    found: dict[str, str] = {}
     for name, *value in ATTRIBUTE.findall(attributes):
-        values.setdefault(name.lower(), "".join(value))
-    declared = sorted(DECLARATION.findall(html.unescape(values.get("style", ""))), key=lambda d: bool(d[2]))
+        found.setdefault(name.lower(), "".join(value))
+    return found
+
+
+def shown(attributes: str) -> tuple[bool, bool | None]:
+    """Whether an element with these attributes is left out with all it holds, and the visibility it sets, if any."""
+    if not MAY_HIDE.search(attributes):
+        return False, None
+    given = values(attributes)
+    declared = sorted(DECLARATION.findall(html.unescape(given.get("style", ""))), key=lambda d: bool(d[2]))
     style = {name.lower(): value.lower() for name, value, _ in declared}
-    return "hidden" in values or style.get("display") == "none" or style.get("visibility") in ("hidden", "collapse")
+    visible = {"visible": True, "hidden": False, "collapse": False}.get(style.get("visibility", ""))
+    return "hidden" in given or style.get("display") == "none", visible
+
+
+def spans(attributes: str) -> tuple[int, int]:
+    """The numbers of columns and rows that a cell with these attributes takes; no rows means all that follow."""
+    if "span" not in attributes.lower():
+        return 1, 1
+    given = values(attributes)
+    across, down = (re.match(r"\s*(\d{1,9})", given.get(name, "")) for name in ("colspan", "rowspan"))
+    return max(int(across[1]), 1) if across else 1, (int(down[1]) or 10**9) if down else 1
 
 
 class Element:
     """An open element: its parts are texts, (text,) that is laid out already, and numbers of line ends."""
 
-    def __init__(self, tag: str, hidden: bool, pre: bool):
-        self.tag, self.hidden, self.pre = tag, hidden, pre
-        self.parts: list = []
-        self.rows: list[list[str]] = []
+    __slots__ = ("tag", "left_out", "visible", "pre", "span", "parts", "rows", "items")
+
+    def __init__(self, tag: str, left_out: bool = False, visible: bool = True, pre: bool = False, span: tuple[int, int] = (1, 1)):
+        self.tag, self.left_out, self.visible, self.pre, self.span = tag, left_out, visible, pre, span
+        self.parts: deque = deque()
+        self.rows: list[list[tuple[str, int, int]]] = []
         self.items = 0
 
+    def take(self, parts: deque) -> None:
+        """Add another element's parts; the shorter of both moves, so that deep nesting costs little."""
+        if len(parts) > len(self.parts):
+            parts.extendleft(reversed(self.parts))
+            self.parts = parts
+        else:
+            self.parts.extend(parts)
+
 
 def lay_out(parts: list) -> str:
     """Join parts: spaces at line ends go, and neighbouring line ends count once, as the larger number."""
@@ -100,55 +131,86 @@ def lay_out(parts: list) -> str:
     return "".join(out)
 
 
-def align(rows: list[list[str]]) -> str:
-    """Rows of cells in columns as wide as their widest cell; cells are put on one line each.
+def align(rows: list[list[tuple[str, int, int]]]) -> str:
+    """Rows of cells (text, columns, rows taken) with each cell on one line, under the column that it starts in.
 
-    Where that would take much more padding than there is text, cells longer
-    than LONG_CELL do not widen their column: they push the rest of their own
-    row to the right, and all other rows stay aligned.
+    Columns are as wide as their widest cell of up to LONG_CELL characters; a
+    longer one pushes the rest of its own row to the right where it must.
+    Cells past the first COLUMNS columns follow each other without padding.
     """
-    rows = [[SPACES.sub(" ", cell) for cell in row] for row in rows if any(row)]
-    widths = [0] * max(map(len, rows), default=0)
-    short = widths.copy()
+    taken = [0] * COLUMNS  # rows for which a cell further up still takes each column
+    lines = []
     for row in rows:
-        for i, cell in enumerate(row):
-            widths[i] = max(widths[i], len(cell))
-            short[i] = max(short[i], len(cell) if len(cell) <= LONG_CELL else 0)
-    if sum(widths) * len(rows) > 4 * sum(len(c) for row in rows for c in row) + 10_000:
-        widths = short
-    return "\n".join("  ".join(cell.ljust(width) for cell, width in zip(row, widths)).rstrip() for row in rows)
+        at, line = 0, []
+        for text, across, down in row:
+            while at < COLUMNS and taken[at]:
+                at += 1
+            end = min(at + across, COLUMNS)
+            line.append((at, end, SPACES.sub(" ", text)))
+            taken[at:end] = [down] * (end - at)
+            at = end
+        taken = [max(n - 1, 0) for n in taken]
+        if any(text for _, _, text in line):
+            lines.append(line)
+    starts = sorted({start for line in lines for start, _, _ in line if start < COLUMNS})
+    widths = dict.fromkeys(starts, 0)
+    wide = []
+    for cell in {(start, end, len(text)) for line in lines for start, end, text in line if start < COLUMNS and len(text) <= LONG_CELL}:
+        own = [s for s in starts if cell[0] <= s < cell[1]]
+        if len(own) == 1:
+            widths[own[0]] = max(widths[own[0]], cell[2])
+        else:
+            wide.append((own, cell[2]))
+    for own, length in sorted(wide):
+        widths[own[-1]] += max(length - sum(widths[s] + 2 for s in own) + 2, 0)
+    left = dict(zip(starts, accumulate((widths[s] + 2 for s in starts), initial=0)))
+    out = []
+    for line in lines:
+        pieces, length = [], 0
+        for start, _, text in line:
+            if text:
+                gap = max(left.get(start, 0) - length, 2 if length else 0)
+                pieces += [" " * gap, text]
+                length += gap + len(text)
+        out.append("".join(pieces).rstrip())
+    return "\n".join(out)
 
 
 class Page:
     """Builds and lays out one page."""
 
     def __init__(self):
-        self.open = [Element("", False, False)]
+        self.open = [Element("")]
+        self.depths: dict[str, list[int]] = defaultdict(list)  # where elements of each tag stand in ``open``
 
     def close(self) -> None:
         self.settle()
         element, parent = self.open.pop(), self.open[-1]
         tag = element.tag
-        if element.hidden:
+        self.depths[tag].pop()
+        if element.left_out:
             return
         if tag in ("td", "th"):
             if not parent.rows:
                 parent.rows.append([])
-            parent.rows[-1].append(lay_out(element.parts))
+            parent.rows[-1].append((lay_out(element.parts), *element.span))
         elif tag in ("tr", "thead", "tbody", "tfoot"):
             parent.rows += element.rows
-            parent.parts += element.parts
+            parent.take(element.parts)
         elif tag == "table":
             parent.parts += [2, *element.parts, 1, (align(element.rows),), 2]
         elif tag == "li":
             parent.items += 1
             mark = f"{parent.items}. " if parent.tag == "ol" else "- "
-            text = re.sub(r"\n(?!\n)", "\n" + " " * len(mark), lay_out(element.parts))
+            text = lay_out(element.parts)
+            text = re.sub(r"\n(?!\n)", "\n" + " " * len(mark), text) if "\n" in text else text
             parent.parts += [1, (mark + text,), 1] if text else []
         else:
-            nested = tag in ("ul", "ol") and any(e.tag == "li" for e in self.open)
-            around = [1 if nested else BLOCKS[tag]] if tag in BLOCKS else []
-            parent.parts += [*around, *element.parts, *around]
+            if tag in BLOCKS:
+                around = 1 if tag in ("ul", "ol") and self.depths["li"] else BLOCKS[tag]
+                element.parts.appendleft(around)
+                element.parts.append(around)
+            parent.take(element.parts)
 
     def settle(self) -> None:
         """Lay out the rows that the innermost element has without being part of a table."""
@@ -157,25 +219,23 @@ class Page:
             element.parts += [1, (align(element.rows),), 1]
             element.rows = []
 
+    def innermost(self, tags: set[str]) -> int:
+        """Where the innermost open element of these stands, 0 if there is none."""
+        return max((self.depths[tag][-1] for tag in tags if self.depths.get(tag)), default=0)
+
     def close_to(self, tags: set[str], limits: set[str]) -> None:
         """Close the innermost open element of these, and all in it, unless a limit comes first."""
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag in tags:
-                while len(self.open) > depth:
-                    self.close()
-                return
-            if self.open[depth].tag in limits:
-                return
+        depth = self.innermost(tags)
+        if depth and depth >= self.innermost(limits):
+            while len(self.open) > depth:
+                self.close()
 
     def close_inside(self, tags: set[str]) -> None:
         """Close all in the innermost open element of these; what a template holds stays in it."""
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag in tags:
-                while len(self.open) > depth + 1:
-                    self.close()
-                return
-            if self.open[depth].tag in ("template", "noscript"):
-                return
+        depth = self.innermost(tags)
+        if depth > self.innermost({"template", "noscript"}):
+            while len(self.open) > depth + 1:
+                self.close()
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in BLOCKS and tag not in ("li", "option", "body", "html"):
@@ -194,12 +254,19 @@ class Page:
         elif tag == "hr":
             parent.parts.append(2)
         if tag not in VOID:
-            hidden = parent.hidden or tag in INVISIBLE or hides(attributes)
-            self.open.append(Element(tag, hidden, parent.pre or tag in ("pre", "textarea")))
+            left_out, visible = shown(attributes)
+            left_out = left_out or parent.left_out or tag in INVISIBLE or tag == "dialog" and "open" not in values(attributes)
+            self.depths[tag].append(len(self.open))
+            self.open.append(
+                Element(
+                    tag, left_out, parent.visible if visible is None else visible, parent.pre or tag in ("pre", "textarea"),
+                    spans(attributes) if tag in ("td", "th") else (1, 1),
+                )
+            )
 
     def text(self, text: str) -> None:
         element = self.open[-1]
-        if element.hidden or not text:
+        if element.left_out or not element.visible or not text:
             return
         if element.rows and not text.isspace():
             self.settle()
@@ -210,8 +277,9 @@ class Page:
             element.parts.append(SPACES.sub(" ", text))
 
     def read(self, source: str) -> str:
-        at = 0
-        while token := TOKEN.search(source, at):
+        at, last = 0, source.rfind(">")
+        # Past the last ">" only an open comment can follow, which runs to the end.
+        while token := (TOKEN if at <= last else OPEN_COMMENT).search(source, at):
             self.text(source[at : token.start()])
             at = token.end()
             if not (tag := token["tag"]):

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import textwrap
+import time
 from collections import Counter
 
 import pytest
@@ -307,3 +308,26 @@ def test_chat_windows_hold_every_turn_once(spark):
     digests = {r.conv_id: r for r in conversation_digests(windows).collect()}
     assert Counter(r[0] for r in rows) == {i: r.n_turns for i, r in digests.items()}
     assert digests[2].turns_sha256 == hashlib.sha256(b"\nsame number\nassistant\n\n").hexdigest()
+
+
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        ("a <b style='visibility:hidden'>b <i style='visibility: visible'>c</i> d</b> e", "a c e"),
+        ("a <b hidden>b <i style='visibility: visible'>c</i></b> e", "a e"),
+        ("a<dialog>b</dialog><dialog open>c</dialog>", "a\nc"),
+        ("<table><tr><th colspan=2>name<th>age<tr><td>Ada<td>Lee<td>7</table>", "name      age\nAda  Lee  7"),
+        ("<table><tr><td rowspan=2>x<td>1<tr><td>2<tr><td>y<td>3</table>", "x  1\n   2\ny  3"),
+        ("<table><tr><td rowspan=0>x<td>1<tr><td>2<tr><td>3</table>", "x  1\n   2\n   3"),
+        ("<table><tr><td colspan=2>long title<td>z<tr><td>a<td>b<td>c</table>", "long title  z\na  b        c"),
+    ],
+)
+def test_hidden_and_spanning_elements(page, text):
+    assert Page().read(page) == text
+
+
+@pytest.mark.parametrize("part", ["<a ", "<div>", "<div>x", "<ul><li>", "<table><td>", "<tr><td rowspan=0>x", '<a "'])
+def test_long_broken_pages_take_time_in_proportion(part):
+    began = time.process_time()
+    Page().read("<table>" + part * (500_000 // len(part)))
+    assert time.process_time() - began < 30

@@ -221,7 +221,12 @@ class Page:
 
     def innermost(self, tags: set[str]) -> int:
         """Where the innermost open element of these stands, 0 if there is none."""
-        return max((self.depths[tag][-1] for tag in tags if self.depths.get(tag)), default=0)
+        found = 0
+        for tag in tags:
+            at = self.depths.get(tag)
+            if at and at[-1] > found:
+                found = at[-1]
+        return found
 
     def close_to(self, tags: set[str], limits: set[str]) -> None:
         """Close the innermost open element of these, and all in it, unless a limit comes first."""

@@ -29,6 +29,8 @@ SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 #: Python's str.split() also splits at these four control characters; the vocabulary's splitter does not.
 SEPARATORS = regex.compile("[\x1c-\x1f]")
 MEMO_RUNS = 400_000
+#: Sketches of frequent words that one task merges.
+MERGED = 100
 
 
 def byte_symbols() -> list[str]:
@@ -110,10 +112,18 @@ class DocumentEncoder:
 
 
 def frequent_words(docs: DataFrame, count: int) -> list[str]:
-    """About the most frequent runs of letters, lower-cased, from a sketch over all texts."""
-    words = docs.select(F.explode(F.split(F.lower("text"), "[^\\p{L}]+")).alias("word"))
-    top = words.where("word <> '' and length(word) <= 64").agg(F.expr(f"approx_top_k(word, {count}, {8 * count})").alias("top"))
-    return [row["item"] for row in top.first()["top"] or []]
+    """About the most frequent runs of letters, lower-cased, from sketches over all texts.
+
+    Sketches are merged in a tree, MERGED at a time, so that no task gets those of all partitions.
+    """
+    words = docs.select(F.explode(F.split(F.lower("text"), "[^\\p{L}]+")).alias("word"), F.spark_partition_id().alias("part"))
+    group, merged = F.expr(f"part div {MERGED}").alias("part"), F.expr(f"approx_top_k_combine(sketch, {8 * count})").alias("sketch")
+    sketches = words.where("word <> '' and length(word) <= 64").groupBy(group).agg(
+        F.expr(f"approx_top_k_accumulate(word, {8 * count})").alias("sketch")
+    )
+    sketches = sketches.groupBy(group).agg(merged).groupBy(F.lit("all")).agg(merged)
+    top = sketches.select(F.expr(f"approx_top_k_estimate(sketch, {count})").alias("top")).first()
+    return [row["item"] for row in top["top"]] if top else []
 
 
 def shared_lexicon(docs: DataFrame, content: str, count: int) -> str:

@@ -305,3 +305,11 @@ def test_withdrawn_copy_without_isbn_leaves_the_table(spark):
     loans = spark.createDataFrame([], "signature string, user_id string")
     decided, remaining = withdraw_copies(copies, loans)
     assert decided.where("removed").count() == 1 and [r.signature for r in remaining.collect()] == ["AA002"]
+
+
+def test_profile_counts_malformed_dates_and_times(spark):
+    """Text in no expected form is counted as unparsable, and never ends the job."""
+    forms = {"stoptime": ("9h", "10:05"), "birthdate": ("1987", "29/12/1987"), "return": ("soon", "10/12/2024  09:57:00")}
+    extract = spark.createDataFrame([*zip(*forms.values()), ("", "", "")], ", ".join(f"`{c}` string" for c in forms))
+    found = {r.column_name: (r.blanks, r.unparsable) for r in Q.profile_staging_columns({"extract": extract.repartition(2)}).collect()}
+    assert found == {c: (1, 1) for c in forms}

@@ -21,12 +21,14 @@ from librovan.operators import normalize as N
 
 
 def _merge_min(stored: DataFrame, batch: DataFrame, keys: list[str], maxes: tuple[str, ...] = ()) -> DataFrame:
-    """Per key, the minimum (or maximum, for ``maxes``) of each other column over both inputs."""
-    touched = batch.select(*keys).distinct()
-    again = stored.join(touched, keys, "left_semi").unionByName(batch)
-    others = [c for c in stored.columns if c not in keys]
-    merged = again.groupBy(*keys).agg(*[(F.max(c) if c in maxes else F.min(c)).alias(c) for c in others])
-    return stored.join(touched, keys, "left_anti").select(stored.columns).unionByName(merged.select(stored.columns))
+    """Per key, the minimum (or maximum, for ``maxes``) of each other column over both inputs.
+
+    Each input has one row per key, so one join brings the two values together.
+    """
+    new = batch.select(*keys, *[F.col(c).alias(f"new_{c}") for c in stored.columns if c not in keys])
+    return stored.join(new, keys, "full").select(
+        [c if c in keys else (F.greatest if c in maxes else F.least)(c, f"new_{c}").alias(c) for c in stored.columns]
+    )
 
 
 # ---------------------------------------------------------------- catalogue
@@ -51,13 +53,14 @@ def finish_editions(parts: DataFrame) -> DataFrame:
 def merge_catalogue(
     books: DataFrame, edition_state: DataFrame, copies: DataFrame, batch: DataFrame
 ) -> dict[str, DataFrame]:
-    """Books, edition state (language as found), editions and copies after merging ``batch``."""
-    new_state = _merge_min(edition_state, edition_parts(batch), ["isbn"])
+    """Books, edition state (language as found) and copies after merging ``batch``.
+
+    ``finish_editions`` makes the editions from their state, best once that is written.
+    """
     new_copies = copies.unionByName(N.load_copies(batch).join(copies, ["signature", "isbn"], "left_anti")).distinct()
     return {
         "books": _merge_min(books, N.load_books(batch), ["title", "author"]),
-        "edition_state": new_state,
-        "editions": finish_editions(new_state),
+        "edition_state": _merge_min(edition_state, edition_parts(batch), ["isbn"]),
         "copies": new_copies,
     }
 

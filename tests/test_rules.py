@@ -9,6 +9,7 @@ from librovan.operators import circulation as R
 from librovan.operators import integrity as C
 from librovan.operators import normalize as N
 from librovan.operators import reports as Q
+from librovan.operators.increments import edition_parts, merge_catalogue
 from librovan.schema import ACERVUS_COLUMNS, TABLES
 
 DAY = dt.date(2024, 11, 23)
@@ -258,6 +259,20 @@ def test_increment_merges_equal_full_loads(spark, data_root):
         assert merged.exceptAll(full).count() == 0 and full.exceptAll(merged).count() == 0
 
 
+def test_catalogue_merge_reads_stored_books_once(spark, tmp_path):
+    """Stored rows go through one join: a batch lowers values, fills missing ones and adds keys."""
+    stored = [("Kept", "a", "Chile", 1990), ("Lowered", "a", "Peru", 1990), ("Filled", "a", None, None)]
+    new = [("Lowered", "a", "Cuba", 1995), ("Filled", "a", "Chile", None), ("Added", "b", None, 2001)]
+    empty = spark.createDataFrame([], ", ".join(f"{c} string" for c in ACERVUS_COLUMNS))
+    batch = empty.unionByName(spark.createDataFrame(new, "title string, main_author string, awards string, pub_date string"), allowMissingColumns=True)
+    books = rows(spark, "books", [dict(zip(("title", "author", "awards", "pub_date"), r)) for r in stored])
+    books.write.parquet(f"{tmp_path}/books")
+    merged = merge_catalogue(spark.read.parquet(f"{tmp_path}/books"), edition_parts(empty), N.load_copies(empty), batch)["books"]
+    assert merged._jdf.queryExecution().optimizedPlan().collectLeaves().mkString("|").count("parquet") == 1
+    found = sorted((r.title, r.author, r.awards, r.pub_date) for r in merged.collect())
+    assert found == [("Added", "b", None, 2001), ("Filled", "a", "Chile", None), ("Kept", "a", "Chile", 1990), ("Lowered", "a", "Cuba", 1990)]
+
+
 def test_post_insert_checks_in_order(spark):
     from librovan.plans.jobs import _judge_posts
 

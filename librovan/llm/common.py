@@ -49,8 +49,8 @@ def map_pieces(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatc
     return df.mapInArrow(run, schema)
 
 
-def stored(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
+def stored(spark: SparkSession, df: DataFrame, label: str, options: dict[str, int] | None = None) -> DataFrame:
     """Write a table to the shared work folder and read it back; the new plan starts at the files."""
     path = f"{work_root(spark)}/librovan/{label}-{uuid.uuid4().hex[:12]}"
-    df.write.parquet(path)
+    df.write.options(**options or {}).parquet(path)
     return spark.read.schema(df.schema).parquet(path)

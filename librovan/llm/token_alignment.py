@@ -34,6 +34,8 @@ from librovan.llm.token_counts import load_encoding
 
 #: A block ends after so many documents, or about so many bytes of text.
 BLOCK_DOCUMENTS, BLOCK_BYTES = 1_000, 4_000_000
+#: A block is a row of several MB, so files hold few of them together: readers and writers keep a row group in memory.
+FEW_ROWS = {"parquet.block.row.count.limit": 4}
 #: An id pair is one long: the first vocabulary's id in the upper half, the second's in the lower.
 HALF = 32
 #: What a block holds for each of its documents, one array a column.
@@ -235,15 +237,14 @@ def aligned_blocks(docs: DataFrame, vocabularies: list[bytes], keep_groups: bool
 
 
 def pair_counts(blocks: DataFrame) -> DataFrame:
-    """Per block, in the order of its pairs: how many documents of all blocks hold each (counts), and
+    """For each of a block's pairs, by its place: how many documents of all blocks hold it (count), and
     whether no other pair of its first id has more (best)."""
     held = blocks.select("block", F.posexplode(F.arrays_zip("pairs", "holders")).alias("place", "held"))
     held = held.select("block", "place", F.col("held.pairs").alias("pair"), "held.holders")
     totals = held.groupBy("pair").agg(F.sum("holders").alias("count"))
     most = F.max("count").over(Window.partitionBy(F.shiftright("pair", HALF)))
     answers = held.join(totals.withColumn("best", F.col("count") == most), "pair")
-    listed = answers.groupBy("block").agg(F.array_sort(F.collect_list(F.struct("place", "count", "best"))).alias("listed"))
-    return listed.select("block", F.col("listed.count").alias("counts"), F.col("listed.best").alias("best"))
+    return answers.select(F.col("block").alias("of_block"), "place", "count", "best")
 
 
 def align_tokens(
@@ -266,22 +267,21 @@ def align_tokens(
     for path, default in ((ranks_path, "byte_bpe_50k.tiktoken"), (piece_model_path, "piece_bpe_32k.model")):
         with open(path or os.path.join(os.environ["TOKENIZER_DIR"], default), "rb") as file:
             vocabularies.append(file.read())
-    blocks = stored(docs.sparkSession, aligned_blocks(documents(docs), vocabularies, keep_groups), "alignment")
+    blocks = stored(docs.sparkSession, aligned_blocks(documents(docs), vocabularies, keep_groups), "alignment", FEW_ROWS)
     names = [name for name in PER_DOCUMENT if keep_groups or name != "groups"]
 
-    def finish(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, 1):
-            values = {name: batch.column(name).flatten().to_numpy(zero_copy_only=False) for name in ("places", "times", "sizes", "counts", "best")}
-            counts, best = (values[name][values["places"]] for name in ("counts", "best"))
-            ends = np.cumsum(values["sizes"])
-            sums = []
-            for amounts in (values["times"] * best, values["times"] * counts):
-                total = np.concatenate(([0], np.cumsum(amounts)))
-                sums.append(pa.array(total[ends] - total[ends - values["sizes"]], pa.int64()))
-            yield pa.RecordBatch.from_arrays([*[batch.column(name).flatten() for name in names], *sums], [*names, "n_best", "count_sum"])
+    def finish(block: pa.Table, answers: pa.Table) -> pa.Table:
+        """The rows of one block's documents, given the counts of its pairs."""
+        values = {name: pc.list_flatten(block.column(name)).to_numpy() for name in ("places", "times", "sizes")}
+        order = np.argsort(answers.column("place").to_numpy())
+        counts, best = (answers.column(name).to_numpy()[order][values["places"]] for name in ("count", "best"))
+        ends = np.cumsum(values["sizes"])
+        sums = []
+        for amounts in (values["times"] * best, values["times"] * counts):
+            total = np.concatenate(([0], np.cumsum(amounts)))
+            sums.append(pa.array(total[ends] - total[ends - values["sizes"]], pa.int64()))
+        return pa.table([*[pc.list_flatten(block.column(name)) for name in names], *sums], [*names, "n_best", "count_sum"])
 
     schema = ", ".join([*[f"{name} {SQL_TYPES[PER_DOCUMENT[name]]}" for name in names], "n_best long, count_sum long"])
-    counted = blocks.join(pair_counts(blocks), "block", "left").withColumns(
-        {"counts": F.coalesce("counts", F.array().cast("array<long>")), "best": F.coalesce("best", F.array().cast("array<boolean>"))}
-    )
-    return counted.select("places", "times", "sizes", "counts", "best", *names).mapInArrow(finish, schema)
+    listed = blocks.select("block", "places", "times", "sizes", *names)
+    return listed.groupBy("block").cogroup(pair_counts(blocks).groupBy("of_block")).applyInArrow(finish, schema)

@@ -4,12 +4,15 @@ import hashlib
 import os
 import random
 from collections import Counter
+from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow.parquet as pq
 import sentencepiece
 from tokenizers import Tokenizer
 
-from librovan.llm.token_alignment import align_tokens, ranks_in
+from librovan.llm.common import stored
+from librovan.llm.token_alignment import FEW_ROWS, align_tokens, ranks_in
 
 # Invented texts with gaps, control characters and marks that vocabularies treat specially.
 TEXTS = [
@@ -86,3 +89,10 @@ def test_very_different_densities():
     longer = np.array([*range(1000), 10**9])
     values = np.array([random.Random(1).randrange(1000), 10**9 - 1, 10**9, 10**9 + 1])
     assert ranks_in(longer, values).tolist() == np.searchsorted(longer, values).tolist()
+
+
+def test_files_hold_few_blocks_together(spark):
+    rows = stored(spark, spark.range(0, 10, 1, 1), "few", FEW_ROWS)
+    (file,) = [pq.ParquetFile(urlparse(name).path) for name in rows.inputFiles()]
+    assert [file.metadata.row_group(i).num_rows for i in range(file.num_row_groups)] == [4, 4, 2]
+    assert rows.count() == 10

@@ -10,8 +10,10 @@ signature lists all its shingles, which settles the comparison at once.
 Three passes keep large groups cheap.  The first links each posted set to one
 like it, which joins a group of n copies by about n links.  The second compares
 sets that are not yet in one group within blocks of a posting, which joins most
-of the others.  The third compares all that are left, and so finds every link;
-sets that share only a common passage with each other are ruled out before.
+of the others.  The third compares all that are left, and so finds every link.
+Before it, very large postings are split by a second shared value, so that sets
+with one common phrase do not all meet, and sets that share only a common
+passage with each other are ruled out.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ POSTED, COMPARED = 12, 512
 LISTED = 256
 #: Members of one posting that are compared in one go.
 BLOCK = 500
+#: Shingles that are counted in one go.
+PART = 2_000_000
 
 _random = np.random.default_rng(11)
 MULTIPLIERS, MASKS = (_random.integers(0, 2**63, POSTED, np.int64).astype(np.uint64) << np.uint64(1) | np.uint64(1) for _ in range(2))
@@ -270,6 +274,52 @@ def open_postings(sets: DataFrame) -> DataFrame:
     return postings.join(several.where("low < high").select("posting", "members"), "posting")
 
 
+def paired_postings(sets: DataFrame) -> DataFrame:
+    """Sets of very large postings, posted there under each pair of that value and another one of theirs: node, crowded, paired.
+
+    One common phrase puts sets in one posting, but in few of its pairs.  Sets that
+    are alike share a second value but for a chance of 0.25 ** 11.
+    """
+    crowded = open_postings(sets).where(F.col("members") > BLOCK).groupBy("node").agg(F.collect_set("posting").alias("crowded"))
+
+    def pairs(value):
+        others = F.array_remove("posted", value)
+        return F.transform(others, lambda other: F.xxhash64(F.least(value, other), F.greatest(value, other)))
+
+    paired = F.array_distinct(F.flatten(F.transform("crowded", pairs)))
+    return sets.select("node", "posted").join(crowded, "node").select("node", "crowded", paired.alias("paired"))
+
+
+def own_shingles(sets: DataFrame, parts: int) -> DataFrame:
+    """How many shingles of each set (node, shingles) no other one has, if any: node, own.
+
+    Shingles travel packed by parts of their range.  Two of a kind show that it is
+    shared, so no more of it leave a batch.
+    """
+
+    def deal(batch: pa.RecordBatch) -> pa.RecordBatch:
+        sets = [np.frombuffer(s, np.uint64) for s in batch.column("shingles").to_pylist()]
+        shingles = np.concatenate([np.zeros(0, np.uint64), *sets])
+        order = np.argsort(shingles, kind="stable")
+        shingles, nodes = shingles[order], np.repeat(batch.column("node").to_numpy(), [len(s) for s in sets])[order]
+        kept = np.concatenate((np.ones(min(2, len(shingles)), bool), shingles[2:] != shingles[:-2]))
+        shingles, nodes = shingles[kept], nodes[kept]
+        part = (shingles % np.uint64(parts)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        found, starts = np.unique(part[order], return_index=True)
+        packed = [[p.tobytes() for p in np.split(values[order], starts[1:])][: len(found)] for values in (nodes, shingles)]
+        return pa.RecordBatch.from_arrays([pa.array(found), *(pa.array(p, pa.binary()) for p in packed)], ["part", "nodes", "shingles"])
+
+    def count(part: pa.Table) -> pa.Table:
+        nodes, shingles = (np.frombuffer(b"".join(part.column(name).to_pylist()), np.int64) for name in ("nodes", "shingles"))
+        _, first, times = np.unique(shingles, return_index=True, return_counts=True)
+        node, own = np.unique(nodes[first[times == 1]], return_counts=True)
+        return pa.table({"node": node, "own": own})
+
+    dealt = map_pieces(sets, deal, "part long, nodes binary, shingles binary", rows=2_000)
+    return dealt.groupBy("part").applyInArrow(count, "node long, own long").groupBy("node").agg(F.sum("own").alias("own"))
+
+
 def without_partners(sets: DataFrame, docs: DataFrame, holders: DataFrame) -> DataFrame:
     """Members of very large postings that are like no other member: node, posting.
 
@@ -281,14 +331,8 @@ def without_partners(sets: DataFrame, docs: DataFrame, holders: DataFrame) -> Da
     """
     crowded = open_postings(sets).where(F.col("members") > BLOCK)
 
-    def spread(batch: pa.RecordBatch) -> pa.RecordBatch:
-        shingles = [np.frombuffer(s, np.int64) for s in batch.column("shingles").to_pylist()]
-        nodes = np.repeat(batch.column("node").to_numpy(), [len(s) for s in shingles])
-        return pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(np.concatenate(shingles))], ["node", "shingle"])
-
-    each = map_pieces(full_sets(crowded.select("node"), docs, holders), spread, "node long, shingle long")
-    own = each.groupBy("shingle").agg(F.count("*").alias("sets"), F.min("node").alias("node")).where("sets = 1")
-    own = own.groupBy("node").agg(F.count("*").alias("own"))
+    shingles = crowded.select("node", "size").distinct().agg(F.sum("size")).first()[0] or 0
+    own = own_shingles(full_sets(crowded.select("node"), docs, holders), 1 + shingles // PART)
     # Alike sets share 75 of every 175 shingles that both have together, at least.
     bound = (F.col("size") - F.coalesce("own", F.lit(0))) * (100 + LEAST_SHARE) / LEAST_SHARE - F.col("size")
     bounded = crowded.join(own, "node", "left").withColumn("bound", bound)
@@ -335,7 +379,11 @@ def grouped(rows: DataFrame) -> DataFrame:
     def links(groups, **how):
         sets = classes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
         if how.get("blocks_meet"):
-            how["excluded"] = stored(spark, without_partners(sets, docs, holders), "excluded")
+            paired = stored(spark, paired_postings(sets), "paired")
+            split = sets.drop("posted").join(paired.select("node", F.col("paired").alias("posted")), "node")
+            how["excluded"] = stored(spark, without_partners(split, docs, holders), "excluded")
+            posted = F.when(F.col("paired").isNull(), F.col("posted")).otherwise(F.concat(F.array_except("posted", "crowded"), "paired"))
+            sets = sets.join(paired, "node", "left").withColumn("posted", posted).drop("crowded", "paired")
         return stored(spark, confirmed(stored(spark, candidate_pairs(sets, **how), "pairs"), docs, holders), "links")
 
     found = links(spark.createDataFrame([], "node long, component long"), every_pair=False)

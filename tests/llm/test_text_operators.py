@@ -7,6 +7,7 @@ import textwrap
 import time
 from collections import Counter
 
+import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -56,8 +57,6 @@ def test_encoding_equals_the_library(spark):
 
 
 def test_lexicon_finds_its_words_only():
-    import numpy as np
-
     words = sorted({w.encode() for w in prose(2, 500).split()})
     lexicon = Lexicon(np.frombuffer(compile_lexicon(words, [[i, i + 1] for i in range(len(words))]), np.int64))
     assert lexicon.find(words).tolist() == [*range(len(words))]
@@ -107,6 +106,29 @@ def test_documents_that_share_one_passage(spark, monkeypatch):
     assert found_groups(spark, rows) == expected
 
 
+def test_one_common_phrase_does_not_bring_all_its_documents_together(spark, monkeypatch):
+    # A third of the values of these short sets comes from the phrase that all share.
+    phrase = "all rights reserved by us"
+    rows = [(i, f"{phrase} {prose(3000 + i, 8)}") for i in range(200)]
+    monkeypatch.setattr(near_duplicate_module, "BLOCK", 25)
+    docs = table(spark, rows).select(F.col("doc_id").alias("key"), "doc_id", "text")
+    sets = near_duplicate_module.describe_sets(docs).select("node", F.col("node").alias("component"), F.col("n_shingles").alias("size"), "posted")
+    pairs = near_duplicate_module.paired_postings(sets)
+    met = lambda postings: postings.groupBy("posting").count().agg(F.sum(F.col("count") * F.col("count"))).first()[0]
+    before = met(sets.select(F.explode("posted").alias("posting")))
+    assert pairs.count() > 100
+    assert met(pairs.select(F.explode("paired").alias("posting"))) < before
+    assert found_groups(spark, rows) == compared_groups(rows)
+
+
+def test_own_shingles_are_those_of_no_other_set(spark):
+    sets = {1: [5, 6, 7, 8], 2: [6, 7, 9], 3: [7], 4: [7, 2**64 - 1], 5: [8, 10, 11, 12]}
+    rows = [(node, bytearray(np.array(s, np.uint64).tobytes())) for node, s in sets.items()]
+    for parts in (1, 3):
+        found = near_duplicate_module.own_shingles(spark.createDataFrame(rows, "node long, shingles binary").repartition(2), parts)
+        assert {r.node: r.own for r in found.collect()} == {1: 1, 2: 1, 4: 1, 5: 3}
+
+
 def test_rows_without_an_id_are_documents_of_their_own(spark):
     texts = [prose(seed, 60) for seed in range(50, 53)]
     rows = [(None, t + end) for t in texts for end in ("", "", " end")] + [(7, texts[0]), (None, ""), (None, None), (None, prose(53, 60))]

@@ -71,3 +71,18 @@ def test_many_reservations_of_one_edition_take_few_rounds(spark, monkeypatch):
     decisions, _ = desk.process_requests(u, c, lo, s, reservation_requests=spark.createDataFrame(reqs, RESERVATION))
     assert {r.request_id: (r.status, r.signature) for r in decisions.collect()} == expected
     assert sum(status == "accepted" for status, _ in expected.values()) == 50 and len(rounds) <= 3
+
+
+def test_later_rounds_decide_only_requests_after_a_change(spark, monkeypatch):
+    _, users, copies, services, _ = make_world(1)
+    users = crowd(users, 21)
+    copies = [{**copies[0], "signature": f"S{i:02}", "isbn": f"I{i}", "deregistered": None} for i in range(20)]
+    home = {**services[0], "town": users[0]["town"], "province": users[0]["province"], "taskdate": day(19)}
+    morning = dt.datetime.combine(day(5), dt.time(8))
+    reqs = [dict(request_id=i, user_id=f"N{i}", signature=f"S{i % 20:02}", request_ts=morning + dt.timedelta(minutes=i)) for i in range(21)]
+    asked, decide = [], desk._decide
+    monkeypatch.setattr(desk, "_decide", lambda requests, *args: asked.append(requests.count()) or decide(requests, *args))
+    u, c, s, lo = frames(spark, users, copies, [home], [])
+    decisions, _ = desk.process_requests(u, c, lo, s, loan_requests=spark.createDataFrame(reqs, LOAN))
+    assert {r.request_id: r.status for r in decisions.collect()} == {i: "accepted" if i < 20 else "copy_unavailable" for i in range(21)}
+    assert asked == [21, 1, 0]

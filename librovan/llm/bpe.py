@@ -29,6 +29,8 @@ SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 #: Python's str.split() also splits at these four control characters; the vocabulary's splitter does not.
 SEPARATORS = regex.compile("[\x1c-\x1f]")
 MEMO_RUNS = 400_000
+#: Stands between the ids and the token texts of a run, which a memo keeps as one string to take less memory.
+BETWEEN = "\0"
 #: Sketches of frequent words that one task merges.
 MERGED = 100
 
@@ -70,7 +72,7 @@ class DocumentEncoder:
 
     def __init__(self, bpe: WordBpe, lexicon: Lexicon):
         self.bpe, self.lexicon = bpe, lexicon
-        self.memo: dict[str, tuple[int, str, str]] = {}  # run of text -> number of ids, ids, token texts
+        self.memo: dict[str, str] = {}  # run of text -> its ids, BETWEEN, its token texts; empty without ids
 
     def runs(self, text: str) -> list[str]:
         """The text's parts between whitespace; special tokens stand alone."""
@@ -96,7 +98,7 @@ class DocumentEncoder:
             ids[word] = self.lexicon.output(position) if position >= 0 else self.bpe.merge(word)
         for run in runs:
             own = [self.bpe.special[run]] if run in self.bpe.special else [i for w in split[run] for i in ids[w]]
-            self.memo[run] = (len(own), " ".join(map(str, own)), " ".join([self.bpe.texts[i] for i in own]))
+            self.memo[run] = " ".join(map(str, own)) + BETWEEN + " ".join([self.bpe.texts[i] for i in own]) if own else ""
 
     def encode(self, texts: list[str]) -> list[tuple[int, str, str]]:
         """Per text: the number of ids, the ids and the decoded text, each joined by one space."""
@@ -106,8 +108,9 @@ class DocumentEncoder:
         self.learn({run for runs in split for run in runs}.difference(self.memo))
         out = []
         for runs in split:
-            own = [m for m in map(self.memo.__getitem__, runs) if m[0]]
-            out.append((sum([m[0] for m in own]), " ".join([m[1] for m in own]), " ".join([m[2] for m in own])))
+            halves = BETWEEN.join(filter(None, map(self.memo.__getitem__, runs))).split(BETWEEN)
+            ids = " ".join(halves[::2])
+            out.append((ids.count(" ") + 1 if ids else 0, ids, " ".join(halves[1::2])))
         return out
 
 

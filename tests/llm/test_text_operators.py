@@ -5,6 +5,7 @@ import os
 import random
 import textwrap
 import time
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -13,7 +14,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from librovan.llm.bpe import encode_documents
+from librovan.llm.bpe import DocumentEncoder, WordBpe, encode_documents
 from librovan.llm.chat import chat_windows, conversation_digests, read_windows
 from librovan.llm.decontaminate import ItemFinder, benchmark_matches, closest, without_benchmark_text
 from librovan.llm.html_text import Page, visible_text
@@ -56,6 +57,20 @@ def test_encoding_equals_the_library(spark):
     assert encode_documents(table(spark, [])).count() == 0
 
 
+def test_encoder_remembers_runs_in_little_memory():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        bpe = WordBpe(file.read())
+    encoder = DocumentEncoder(bpe, Lexicon(np.frombuffer(compile_lexicon([], []), np.int64)))
+    tracemalloc.start()
+    try:
+        encoder.encode([" ".join(f"w{7919 * i + j}" for j in range(1000)) for i in range(20)])
+        held = tracemalloc.get_traced_memory()[0]
+    finally:
+        tracemalloc.stop()
+    assert len(encoder.memo) == 20_000
+    assert held < 220 * len(encoder.memo)
+
+
 def test_lexicon_finds_its_words_only():
     words = sorted({w.encode() for w in prose(2, 500).split()})
     lexicon = Lexicon(np.frombuffer(compile_lexicon(words, [[i, i + 1] for i in range(len(words))]), np.int64))
